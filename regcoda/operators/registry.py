@@ -28,18 +28,30 @@ _PAYLOAD = [
 ]
 
 
-def choose_versions(raw: DataFrame) -> DataFrame:
-    """Pick the winning version of every var_id and normalise it.
+RAW_COLUMNS = ["var_id", "loaded_at", "coded_at", *_PAYLOAD]
+
+
+def latest_raw(raw: DataFrame) -> DataFrame:
+    """Winning raw row per var_id (same columns as the raw table, minus nothing needed later).
 
     Winner: greatest loaded_at, then greatest coded_at (null lowest), then the
     greatest normalised access text; remaining columns break exact ties so the
-    choice never depends on row order.  Adds ``access`` and ``valid``.
+    choice never depends on row order.  Being a max, it is associative and
+    idempotent: the winner of (winners of A) and B equals the winner of A and B.
     """
     ordered = F.struct(
-        F.col("loaded_at"), F.col("coded_at"), norm_upper("data_access").alias("access"),
+        F.col("loaded_at"), F.col("coded_at"), norm_upper("data_access").alias("_acc"),
         *[F.col(c) for c in _PAYLOAD],
     )
-    win = raw.groupBy("var_id").agg(F.max(ordered).alias("w")).select("var_id", "w.*")
+    return raw.groupBy("var_id").agg(F.max(ordered).alias("w")).select("var_id", "w.*").drop("_acc")
+
+
+def choose_versions(raw: DataFrame) -> DataFrame:
+    """Pick the winning version of every var_id and normalise it; adds ``access`` and ``valid``."""
+    return normalise_versions(latest_raw(raw))
+
+
+def normalise_versions(win: DataFrame) -> DataFrame:
     return win.select(
         "var_id",
         collapse_spaces("variable_name").alias("variable_name"),
@@ -48,12 +60,12 @@ def choose_versions(raw: DataFrame) -> DataFrame:
         F.trim("actor").alias("actor"),
         F.trim("actor_type").alias("actor_type"),
         primary_label("valuation_type").alias("val_primary"),
-        "access",
+        norm_upper("data_access").alias("access"),
         F.trim("domain").alias("domain"),
         F.trim("subject_area").alias("subject_area"),
         "source_category", "valuation_type", "data_access", "n_elements", "coding_source",
         "coded_at", "loaded_at",
-        is_valid_access("access").alias("valid"),
+        is_valid_access(norm_upper("data_access")).alias("valid"),
     )
 
 
