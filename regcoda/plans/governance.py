@@ -286,3 +286,64 @@ def feature_register_report(spark: SparkSession, base: str) -> DataFrame:
 def feature_dependency_list(spark: SparkSession, base: str) -> DataFrame:
     return _labelled(spark, base).filter(F.col("mnar_flag").isin("YES", "PARTIAL")).select(
         "feature_id", "mas_function", "mnar_flag", "juris_flag", "label")
+
+
+# ---------------------------------------------------------------------------
+# Value exchanges and agent instances
+
+
+def value_exchange_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Current interactions ranked by the governance risk their text names.
+
+    Risk level: 3 when the description or risk label mentions collusion, 2 for
+    conflict, else 1.  rank = 1 + number of interactions with a higher level
+    (ties share a rank), computed from per-level counts so no single task
+    orders the whole edge table.
+    """
+    raw = graph.current_edges(read_table(spark, base, "agent_edges"))
+    cur = graph.normalise_edges(raw).join(raw.select("source_id", "target_id", "description"),
+                                          ["source_id", "target_id"])
+    text = F.lower(F.concat_ws(" ", F.col("description"), F.col("risk")))
+    level = F.when(text.contains("collusion"), 3).when(text.contains("conflict"), 2).otherwise(1)
+    scored = cur.select(
+        "source_id", "target_id", "edge_type",
+        F.trim(F.substring_index("valuation_payload", "/", 1)).alias("value_type"),
+        "risk", level.alias("risk_level"),
+    )
+    per_level = scored.groupBy("risk_level").agg(F.count(F.lit(1)).alias("k"))
+    above = per_level.select(
+        "risk_level",
+        F.coalesce(F.sum("k").over(graph.Window.orderBy(F.desc("risk_level")).rowsBetween(
+            graph.Window.unboundedPreceding, -1)), F.lit(0)).alias("above"))
+    return scored.join(F.broadcast(above), "risk_level").select(
+        "source_id", "target_id", "edge_type", "value_type", "risk",
+        F.col("risk_level").cast("int").alias("risk_level"),
+        F.when(F.col("risk_level") == 3, "high").when(F.col("risk_level") == 2, "medium").otherwise("low")
+        .alias("risk_band"),
+        (F.col("above") + 1).cast("long").alias("rank"),
+    )
+
+
+def node_instances(spark: SparkSession, base: str) -> DataFrame:
+    """One row per (agent, actor-type instance) with the union of attribute names as text columns.
+
+    Each instance carries only the attributes it has (null values are dropped
+    from its record); the wide table has a column per attribute name seen in
+    any record, null where a record lacks it.
+    """
+    agents = read_table(spark, base, "agents")
+    inst = agents.select(
+        "agent_id", "agent_name", "function", "primary_valuation", "description",
+        F.size("actor_types").alias("n_actor_types"),
+        F.explode_outer("actor_types").alias("instance"),
+    ).withColumn("instance", F.coalesce("instance", F.lit("unassigned")))
+    attrs = ["agent_name", "function", "primary_valuation", "n_actor_types", "primary_label"]
+    rec = inst.withColumn("primary_label", F.trim(F.substring_index("primary_valuation", "/", 1))).select(
+        "agent_id", "instance",
+        F.map_filter(
+            F.create_map(*[x for a in attrs for x in (F.lit(a), F.col(a).cast("string"))]),
+            lambda k, v: v.isNotNull() & (v != ""),
+        ).alias("attrs"),
+    )
+    kv = rec.select("agent_id", "instance", F.explode("attrs").alias("key", "value"))
+    return kv.groupBy("agent_id", "instance").pivot("key").agg(F.first("value"))
