@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regcoda.session import new_run_dir
 from regcoda.sources import read_table
-from regcoda.streaming import jobs
+from regcoda.streaming import jobs, stateful
 
 
 def registry_upsert(spark: SparkSession, base: str, n_batches: int = 4) -> DataFrame:
@@ -18,10 +18,10 @@ def registry_upsert(spark: SparkSession, base: str, n_batches: int = 4) -> DataF
 def registry_stream_access_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stream the registry file(s) of the data folder and return the final per-document access counts."""
     root = new_run_dir(spark, "registry_stream")
-    return jobs.registry_stream_access_counts_job(spark, base, root, file_glob="registry_vars.parquet")
+    return stateful.registry_stream_access_counts_job(spark, base, root, file_glob="registry_vars.parquet")
 
 
 def traffic_stream_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Stream the traffic filing file(s) of the data folder and return the final monthly totals."""
     root = new_run_dir(spark, "traffic_stream")
-    return jobs.traffic_stream_monthly_job(spark, base, root, file_glob="traffic_segments.parquet")
+    return stateful.traffic_stream_monthly_job(spark, base, root, file_glob="traffic_segments.parquet")

@@ -22,13 +22,13 @@ log = logging.getLogger(__name__)
 PROFILE_DIMS = ["actor_type", "mas_function", "val_primary", "access", "source_document", "domain"]
 RATE_DIMS = ["actor_type", "mas_function", "val_primary", "source_document", "domain"]
 CHI2_PAIRS = [
-    ("actor_type x access", "actor_type", "access"),
-    ("val_primary x access", "val_primary", "access"),
-    ("actor_type x val_primary", "actor_type", "val_primary"),
-    ("mas_function x access", "mas_function", "access"),
-    ("domain x access", "domain", "access"),
-    ("mas_function x actor_type", "mas_function", "actor_type"),
-    ("source_document x access", "source_document", "access"),
+    ("actor_type×access", "actor_type", "access"),
+    ("val_primary×access", "val_primary", "access"),
+    ("actor_type×val_primary", "actor_type", "val_primary"),
+    ("mas_function×access", "mas_function", "access"),
+    ("domain×access", "domain", "access"),
+    ("mas_function×actor_type", "mas_function", "actor_type"),
+    ("source_document×access", "source_document", "access"),
 ]
 BOUNDARY_FUNCTIONS = ("Settlement", "Recovery")
 

@@ -1,11 +1,11 @@
-"""Incremental registry upserts and the two streaming jobs.
+"""Incremental registry upserts: merge raw batches into a persistent clean registry.
 
 State per key is "the winning raw version so far".  Because the winner is a
 max under a total order, merging is associative, commutative and idempotent:
 late-arriving older versions never overwrite newer ones and replaying a batch
 changes nothing.  Each merge commits a new version of a state table
 (``VersionedTable``); a batch whose version is already committed is skipped,
-so a restart from the streaming checkpoint never double-applies a batch.
+so resuming after a stop never double-applies a batch.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regcoda.operators import registry as reg
-from regcoda.operators import traffic as tr
 from regcoda.sources.tables import SCHEMAS
 from regcoda.streaming.versioned import VersionedTable
 
@@ -33,8 +32,6 @@ _CLEAN_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 _QUAR_SCHEMA = T.StructType(list(_REG_STATE_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
-_COUNT_SCHEMA = T.StructType([T.StructField("source_document", T.StringType()),
-                              T.StructField("access", T.StringType()), T.StructField("n", T.LongType())])
 
 
 class RegistryStore:
@@ -80,77 +77,3 @@ def registry_upsert_batches(spark: SparkSession, raw: DataFrame, root: str, n_ba
         store.merge(raw.filter(cond), i + 1)
     return store.target.current()
 
-
-# ---------------------------------------------------------------------------
-# Streaming: access counts per document
-
-
-def registry_stream_access_counts_job(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*",
-                                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream raw registry files, keep per-var_id state, and keep per-document access counts current."""
-    store = RegistryStore(spark, f"{root}/store")
-    counts = VersionedTable(spark, f"{root}/access_counts", _COUNT_SCHEMA)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        store.merge(batch, version)
-        cur = store.target.current()
-        agg = cur.groupBy("source_document", "access").agg(F.count(F.lit(1)).alias("n"))
-        counts.commit(agg, version)
-
-    stream = (
-        spark.readStream.schema(_RAW_REG).option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob).parquet(source_dir)
-    )
-    q = (
-        stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    return counts.current()
-
-
-# ---------------------------------------------------------------------------
-# Streaming: monthly carrier totals with late corrections
-
-_TRAFFIC_STATE_SCHEMA = T.StructType(
-    [T.StructField(c, SCHEMAS["traffic_segments"][c].dataType) for c in tr.FILING_KEY]
-    + [T.StructField(c, SCHEMAS["traffic_segments"][c].dataType)
-       for c in ("filed_at", "record_id", "departures", "seats", "passengers", "distance_km")]
-)
-_MONTHLY_SCHEMA = T.StructType([
-    T.StructField("carrier_code", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()), T.StructField("passengers", T.LongType()),
-    T.StructField("seats", T.LongType()), T.StructField("lf", T.DoubleType()),
-])
-
-
-def traffic_stream_monthly_job(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*",
-                               max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream filings; per filing key keep the latest filing; upsert totals of the touched months."""
-    state = VersionedTable(spark, f"{root}/filings", _TRAFFIC_STATE_SCHEMA)
-    totals = VersionedTable(spark, f"{root}/monthly", _MONTHLY_SCHEMA)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version <= state.latest_version():
-            return
-        latest = tr.latest_filings(tr.normalise_filings(batch))
-        merged = tr.latest_filings(state.current().unionByName(latest.select(*_TRAFFIC_STATE_SCHEMA.names)))
-        touched = latest.select("carrier_code", "year", "month").distinct()
-        valid = tr.validity_reason(merged).filter(F.col("reason").isNull())
-        fresh = tr.monthly_load_factor(valid.join(touched, ["carrier_code", "year", "month"], "left_semi"))
-        kept = totals.current().join(touched, ["carrier_code", "year", "month"], "left_anti")
-        totals.commit(kept.unionByName(fresh.select(*_MONTHLY_SCHEMA.names)), version)
-        state.commit(merged, version)
-
-    stream = (
-        spark.readStream.schema(SCHEMAS["traffic_segments"]).option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob).parquet(source_dir)
-    )
-    q = (
-        stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    return totals.current()

@@ -9,11 +9,15 @@ harmless (the same trick as a transaction id in table formats).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_VERSION_DIR = re.compile(r"/version=(\d+)/")
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -28,11 +32,12 @@ class VersionedTable:
             return None  # nothing committed yet
 
     def latest_version(self) -> int:
+        """Greatest committed version, read from the partition folders (a file listing, no data scan)."""
         full = self._read()
         if full is None:
             return 0
-        v = full.agg(F.max("version")).first()[0]
-        return int(v) if v is not None else 0
+        found = [int(m.group(1)) for f in full.inputFiles() if (m := _VERSION_DIR.search(f))]
+        return max(found, default=0)
 
     def _schema_with_version(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField("version", T.LongType(), True)])
