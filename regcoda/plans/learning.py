@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from regcoda.plans.statistics import clean, manifest
 from regcoda.session import new_run_dir, write_table
 
 SEED = 42
+# Independent model fits run side by side from this many driver threads.
+PARALLEL_FITS = 8
 
 
 def prepared(spark: SparkSession, base: str, target: str = "binary") -> DataFrame:
@@ -93,15 +96,28 @@ def access_classifier_three_class(spark: SparkSession, base: str) -> DataFrame:
                       p2.alias("p2"))
 
 
+def _in_parallel(fn, items: list, parallelism: int = PARALLEL_FITS) -> list:
+    """Run independent fits from several driver threads, as CrossValidator's ``parallelism`` does.
+
+    Each fit is its own sequence of Spark jobs; running them side by side
+    keeps the executors busy while one fit waits on its per-iteration jobs.
+    """
+    if len(items) <= 1 or parallelism <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def cross_validate(d: DataFrame, model: str, folds: int = 5) -> list[dict]:
     """Per fold: f1 and AUC on the held-out fold from a model fit on the other folds."""
     train = d.filter(F.col("part") == "train")
-    out = []
-    for k in range(folds):
+
+    def one(k: int) -> dict:
         pm = ml.fit(train.filter(F.col("fold") != k), model, seed=SEED)
         m = ml.binary_metrics(ml.score(pm, train.filter(F.col("fold") == k))).first()
-        out.append({"fold": k, "f1": float(m["f1"]), "auc": float(m["auc"])})
-    return out
+        return {"fold": k, "f1": float(m["f1"]), "auc": float(m["auc"])}
+
+    return _in_parallel(one, list(range(folds)))
 
 
 def _pstd(xs: list[float]) -> float:
@@ -111,16 +127,17 @@ def _pstd(xs: list[float]) -> float:
 def evaluate_models(spark: SparkSession, base: str, models=ml.MODELS, model_dir: str | None = None):
     """Fit every model on train, score test and train, run CV; optionally save the fitted pipelines."""
     d = prepared(spark, base)
-    results = {}
-    for name in models:
+
+    def one(name: str) -> dict:
         pm, test_pred = _fit_score(d, name)
         if model_dir:
             pm.write().overwrite().save(f"{model_dir}/{name}")
         tm = ml.binary_metrics(test_pred).first()
         train_m = ml.binary_metrics(ml.score(pm, d.filter(F.col("part") == "train"))).first()
-        results[name] = {"model": pm, "test_pred": test_pred, "test": tm, "train_f1": float(train_m["f1"]),
-                         "cv": cross_validate(d, name)}
-    return results
+        return {"model": pm, "test_pred": test_pred, "test": tm, "train_f1": float(train_m["f1"]),
+                "cv": cross_validate(d, name)}
+
+    return dict(zip(models, _in_parallel(one, list(models))))
 
 
 def comparison_frame(spark: SparkSession, results: dict) -> DataFrame:
@@ -157,13 +174,14 @@ def stability_frame(spark: SparkSession, results: dict) -> DataFrame:
 
 def cv_stability(spark: SparkSession, base: str) -> DataFrame:
     d = prepared(spark, base)
-    res = {m: {"cv": cross_validate(d, m)} for m in ml.MODELS}
-    return stability_frame(spark, res)
+    cvs = _in_parallel(lambda m: cross_validate(d, m), list(ml.MODELS))
+    return stability_frame(spark, {m: {"cv": cv} for m, cv in zip(ml.MODELS, cvs)})
 
 
 def _test_predictions(spark: SparkSession, base: str) -> DataFrame:
     d = prepared(spark, base)
-    parts = [_fit_score(d, m)[1].withColumn("model", F.lit(m)) for m in ml.MODELS]
+    fitted = _in_parallel(lambda m: _fit_score(d, m)[1], list(ml.MODELS))
+    parts = [p.withColumn("model", F.lit(m)) for m, p in zip(ml.MODELS, fitted)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
