@@ -218,8 +218,25 @@ def betweenness(vertices: DataFrame, edges: DataFrame, vid: str = "agent_id", sa
 # Weighted betweenness: weights are lengths (integers), paths by Bellman-Ford relaxation
 
 
+def _step(new: DataFrame, prev: DataFrame, value: str, it: int, checkpoint_every: int,
+          tol: float = 0.0) -> tuple[DataFrame, int]:
+    """Materialise one relaxation step and count the (s, v) rows whose value changed.
+
+    One action per step: the new state is persisted and the change count
+    computes it; every ``checkpoint_every`` steps it is checkpointed instead
+    so lineage stays short.  Values within ``tol`` (relative) count as equal,
+    so sums whose floating-point order varies between steps still converge.
+    """
+    new = cut_lineage(new) if it % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+    old = prev.select("s", "v", F.col(value).alias("_old"))
+    diff = F.abs(F.col(value) - F.col("_old")) > F.lit(tol) * F.greatest(F.lit(1.0), F.abs(F.col("_old")))
+    changed = new.join(old, ["s", "v"], "left").filter(F.col("_old").isNull() | diff).count()
+    prev.unpersist()
+    return new, changed
+
+
 def weighted_betweenness(nodes: DataFrame, edges: DataFrame, directed: bool = False,
-                         max_iter: int = 10_000) -> DataFrame:
+                         checkpoint_every: int = 4) -> DataFrame:
     """Betweenness where an edge's weight is its length.
 
     ``nodes``: (node); ``edges``: (src, dst, w) with positive integer w.  For
@@ -227,19 +244,19 @@ def weighted_betweenness(nodes: DataFrame, edges: DataFrame, directed: bool = Fa
     normalised by (N-1)(N-2) (equal to the unordered-pair sum times
     2/((N-1)(N-2))).  Distances relax to a fixed point; path counts and
     dependencies are then propagated along the tight-edge DAG to a fixed point.
+    Every phase settles within N steps (a shortest path has at most N-1 edges).
     """
     n = nodes.count()
+    max_iter = n + 1
     e = edges.select("src", "dst", F.col("w").cast("long").alias("w"))
     if not directed:
         e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     e = e.groupBy("src", "dst").agg(F.min("w").alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
     dist = cut_lineage(nodes.select(F.col("node").alias("s"), F.col("node").alias("v"), F.lit(0).cast("long").alias("d")))
-    for _ in range(max_iter):
+    for it in range(1, max_iter + 1):
         cand = dist.join(e.withColumnRenamed("src", "v"), "v").select("s", F.col("dst").alias("v"), (F.col("d") + F.col("w")).alias("d"))
         new = dist.unionByName(cand).groupBy("s", "v").agg(F.min("d").alias("d"))
-        new = cut_lineage(new)
-        changed = new.join(dist, ["s", "v", "d"], "left_anti").count()
-        dist = new
+        dist, changed = _step(new, dist, "d", it, checkpoint_every)
         if changed == 0:
             break
     # Tight edges: u -> v lies on a shortest path from s when d(s,u) + w = d(s,v).
@@ -247,17 +264,16 @@ def weighted_betweenness(nodes: DataFrame, edges: DataFrame, directed: bool = Fa
         "s", F.col("v").alias("u"), F.col("dst").alias("v"), (F.col("d") + F.col("w")).alias("d"))
     tight = cut_lineage(cand.join(dist, ["s", "v", "d"]).select("s", "u", "v"))
     sigma = dist.select("s", "v", F.when(F.col("s") == F.col("v"), 1.0).otherwise(0.0).alias("sigma"))
-    for _ in range(max_iter):
+    sigma = sigma.persist(StorageLevel.MEMORY_AND_DISK)
+    for it in range(1, max_iter + 1):
         prop = tight.join(sigma.withColumnRenamed("v", "u"), ["s", "u"]).groupBy("s", "v").agg(F.sum("sigma").alias("p"))
         new = sigma.join(prop, ["s", "v"], "left").select(
             "s", "v", F.when(F.col("s") == F.col("v"), 1.0).otherwise(F.coalesce("p", F.lit(0.0))).alias("sigma"))
-        new = cut_lineage(new)
-        changed = new.join(sigma, ["s", "v", "sigma"], "left_anti").count()
-        sigma = new
+        sigma, changed = _step(new, sigma, "sigma", it, checkpoint_every)
         if changed == 0:
             break
-    delta = sigma.select("s", "v", "sigma", F.lit(0.0).alias("delta"))
-    for _ in range(max_iter):
+    delta = sigma.select("s", "v", "sigma", F.lit(0.0).alias("delta")).persist(StorageLevel.MEMORY_AND_DISK)
+    for it in range(1, max_iter + 1):
         succ = delta.select("s", F.col("v").alias("w"), F.col("sigma").alias("sw"), F.col("delta").alias("dw"))
         prop = (
             tight.select("s", F.col("u").alias("v"), F.col("v").alias("w"))
@@ -265,9 +281,7 @@ def weighted_betweenness(nodes: DataFrame, edges: DataFrame, directed: bool = Fa
         )
         new = delta.join(prop, ["s", "v"], "left").select(
             "s", "v", "sigma", (F.col("sigma") * F.coalesce("q", F.lit(0.0))).alias("delta"))
-        new = cut_lineage(new)
-        changed = new.join(delta, ["s", "v", "delta"], "left_anti").count()
-        delta = new
+        delta, changed = _step(new, delta, "delta", it, checkpoint_every, tol=1e-12)
         if changed == 0:
             break
     b = delta.filter(F.col("s") != F.col("v")).groupBy("v").agg(F.sum("delta").alias("b"))
