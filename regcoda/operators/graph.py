@@ -224,19 +224,20 @@ def _step(new: DataFrame, prev: DataFrame, value: str, it: int, checkpoint_every
 
     One action per step: the new state is persisted and the change count
     computes it; every ``checkpoint_every`` steps it is checkpointed instead
-    so lineage stays short.  Values within ``tol`` (relative) count as equal,
+    so lineage stays short (the graph is small: states are pairs of its nodes).  Values within ``tol`` (relative) count as equal,
     so sums whose floating-point order varies between steps still converge.
     """
     new = cut_lineage(new) if it % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
     old = prev.select("s", "v", F.col(value).alias("_old"))
     diff = F.abs(F.col(value) - F.col("_old")) > F.lit(tol) * F.greatest(F.lit(1.0), F.abs(F.col("_old")))
     changed = new.join(old, ["s", "v"], "left").filter(F.col("_old").isNull() | diff).count()
-    prev.unpersist()
+    # ``prev`` stays cached: dropping it would also drop the cache of ``new``, which is built on it,
+    # and the next step would recompute the whole chain.
     return new, changed
 
 
 def weighted_betweenness(nodes: DataFrame, edges: DataFrame, directed: bool = False,
-                         checkpoint_every: int = 4) -> DataFrame:
+                         checkpoint_every: int = 1) -> DataFrame:
     """Betweenness where an edge's weight is its length.
 
     ``nodes``: (node); ``edges``: (src, dst, w) with positive integer w.  For

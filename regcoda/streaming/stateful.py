@@ -32,26 +32,34 @@ from regcoda.sources.tables import SCHEMAS
 from regcoda.streaming.versioned import VersionedTable
 
 
-def _present(v) -> bool:
-    if v is None:
-        return False
-    try:
-        return not pd.isna(v)
-    except (TypeError, ValueError):
-        return True
+def _version_helpers():
+    """Helpers used inside the per-key state functions.
 
+    They are built inside a function so that the state functions, which
+    close over them, are shipped to the Python workers by value and need
+    no import of this package on the executors.
+    """
+    import pandas as pd
 
-def _order_key(values) -> tuple:
-    """Ascending sort key matching Spark's struct order with nulls lowest."""
-    return tuple((1, v) if _present(v) else (0, 0) for v in values)
+    def present(v) -> bool:
+        if v is None:
+            return False
+        try:
+            return not pd.isna(v)
+        except (TypeError, ValueError):
+            return True
 
+    def order_key(values) -> tuple:
+        """Ascending sort key matching Spark's struct order with nulls lowest."""
+        return tuple((1, v) if present(v) else (0, 0) for v in values)
 
-def _as_int(v):
-    return int(v) if _present(v) else None
+    def as_int(v):
+        return int(v) if present(v) else None
 
+    def as_str(v):
+        return str(v) if present(v) else None
 
-def _as_str(v):
-    return str(v) if _present(v) else None
+    return order_key, as_int, as_str
 
 
 def _run_stream(deltas: DataFrame, apply, checkpoint: str, trigger_once: bool = True):
@@ -80,38 +88,43 @@ _COUNTS = T.StructType([
     T.StructField("source_document", T.StringType()), T.StructField("access", T.StringType()),
     T.StructField("n", T.LongType()),
 ])
-_VALID = {"OBSERVED", "PARTIAL", "MNAR"}
-
-
-def _registry_contribution(version: tuple):
-    """(document, access) a winning version counts under, or None when its access is invalid."""
-    acc, doc = version[2], version[4]
-    if acc not in _VALID:
-        return None
-    return (doc.strip() if doc is not None else None, acc)
-
-
-def _registry_winner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        for row in pdf[list(_REG_STATE.names)].itertuples(index=False, name=None):
-            cand = (_as_int(row[0]), _as_int(row[1]), _as_str(row[2]), _as_str(row[3]), _as_str(row[4]))
-            if best is None or _order_key(cand) > _order_key(best):
-                best = cand
-    if best is None or best == old:
-        return
-    state.update(best)
-    out = []
-    before = _registry_contribution(old) if old is not None else None
-    after = _registry_contribution(best)
-    if before != after:
-        if before is not None:
-            out.append((*before, -1))
-        if after is not None:
-            out.append((*after, 1))
-    if out:
-        yield pd.DataFrame(out, columns=_REG_DELTA.names)
+def _registry_winner_fn():
+    """Per-variable state function: keep the winning version, emit the change of its group."""
+    order_key, as_int, as_str = _version_helpers()
+    names = list(_REG_STATE.names)
+    delta_cols = list(_REG_DELTA.names)
+    valid = {"OBSERVED", "PARTIAL", "MNAR"}
+
+    def contribution(version: tuple):
+        """(document, access) a winning version counts under, or None when its access is invalid."""
+        acc, doc = version[2], version[4]
+        if acc not in valid:
+            return None
+        return (doc.strip() if doc is not None else None, acc)
+
+    def winner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = state.get if state.exists else None
+        best = old
+        for pdf in batches:
+            for row in pdf[names].itertuples(index=False, name=None):
+                cand = (as_int(row[0]), as_int(row[1]), as_str(row[2]), as_str(row[3]), as_str(row[4]))
+                if best is None or order_key(cand) > order_key(best):
+                    best = cand
+        if best is None or best == old:
+            return
+        state.update(best)
+        out = []
+        before = contribution(old) if old is not None else None
+        after = contribution(best)
+        if before != after:
+            if before is not None:
+                out.append((*before, -1))
+            if after is not None:
+                out.append((*after, 1))
+        if out:
+            yield pd.DataFrame(out, columns=delta_cols)
+
+    return winner
 
 
 def registry_access_deltas(raw_stream: DataFrame) -> DataFrame:
@@ -122,7 +135,7 @@ def registry_access_deltas(raw_stream: DataFrame) -> DataFrame:
         norm_upper("data_access").alias("acc"), "variable_name", "source_document",
     )
     return versions.groupBy("var_id").applyInPandasWithState(
-        _registry_winner, _REG_DELTA, _REG_STATE, "update", GroupStateTimeout.NoTimeout)
+        _registry_winner_fn(), _REG_DELTA, _REG_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def registry_stream_access_counts_job(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*",
@@ -170,25 +183,33 @@ _TOTALS = T.StructType([
 MONTHLY_COLUMNS = ["carrier_code", "year", "month", "passengers", "seats", "lf"]
 
 
-def _filing_winner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        for row in pdf[list(_FILING_STATE.names)].itertuples(index=False, name=None):
-            cand = (_as_int(row[0]), _as_int(row[1]), bool(row[2]), _as_int(row[3]), _as_int(row[4]))
-            if best is None or _order_key(cand[:2]) > _order_key(best[:2]):
-                best = cand
-    if best is None or best == old:
-        return
-    state.update(best)
-    year, month, carrier = key[0], key[1], key[2]
-    out = []
-    if old is not None and old[2]:
-        out.append((carrier, year, month, -old[3], -old[4], -1))
-    if best[2]:
-        out.append((carrier, year, month, best[3], best[4], 1))
-    if out:
-        yield pd.DataFrame(out, columns=_MONTH_DELTA.names)
+def _filing_winner_fn():
+    """Per-filing-key state function: keep the latest filing, emit the change of its month's totals."""
+    order_key, as_int, _ = _version_helpers()
+    names = list(_FILING_STATE.names)
+    delta_cols = list(_MONTH_DELTA.names)
+
+    def winner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = state.get if state.exists else None
+        best = old
+        for pdf in batches:
+            for row in pdf[names].itertuples(index=False, name=None):
+                cand = (as_int(row[0]), as_int(row[1]), bool(row[2]), as_int(row[3]), as_int(row[4]))
+                if best is None or order_key(cand[:2]) > order_key(best[:2]):
+                    best = cand
+        if best is None or best == old:
+            return
+        state.update(best)
+        year, month, carrier = key[0], key[1], key[2]
+        out = []
+        if old is not None and old[2]:
+            out.append((carrier, year, month, -old[3], -old[4], -1))
+        if best[2]:
+            out.append((carrier, year, month, best[3], best[4], 1))
+        if out:
+            yield pd.DataFrame(out, columns=delta_cols)
+
+    return winner
 
 
 def traffic_month_deltas(raw_stream: DataFrame) -> DataFrame:
@@ -199,7 +220,7 @@ def traffic_month_deltas(raw_stream: DataFrame) -> DataFrame:
         F.col("reason").isNull().alias("valid"), "passengers", "seats",
     )
     return filings.groupBy(*tr.FILING_KEY).applyInPandasWithState(
-        _filing_winner, _MONTH_DELTA, _FILING_STATE, "update", GroupStateTimeout.NoTimeout)
+        _filing_winner_fn(), _MONTH_DELTA, _FILING_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def monthly_from_totals(totals: DataFrame) -> DataFrame:
