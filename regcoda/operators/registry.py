@@ -21,10 +21,13 @@ CLEAN_COLUMNS = [
     "val_primary", "access", "domain", "loaded_at",
 ]
 
-# Payload columns carried with a version (after the ordering keys).
+# Payload columns carried with a version (after the ordering keys): every raw column that a clean
+# row or a downstream job uses.  Versions that agree on all of them are interchangeable, so they
+# also complete the tie-break; wide columns nobody reads (notes, subject_area, ...) are never
+# scanned or shuffled.
 _PAYLOAD = [
-    "variable_name", "source_document", "source_category", "mas_function", "actor", "actor_type",
-    "valuation_type", "data_access", "domain", "subject_area", "n_elements", "coding_source", "notes",
+    "variable_name", "source_document", "mas_function", "actor", "actor_type",
+    "valuation_type", "data_access", "domain",
 ]
 
 
@@ -35,8 +38,8 @@ def latest_raw(raw: DataFrame) -> DataFrame:
     """Winning raw row per var_id (same columns as the raw table, minus nothing needed later).
 
     Winner: greatest loaded_at, then greatest coded_at (null lowest), then the
-    greatest normalised access text; remaining columns break exact ties so the
-    choice never depends on row order.  Being a max, it is associative and
+    greatest normalised access text; the payload columns break remaining ties
+    so the choice never depends on row order.  Being a max, it is associative and
     idempotent: the winner of (winners of A) and B equals the winner of A and B.
     """
     ordered = F.struct(
@@ -62,9 +65,7 @@ def normalise_versions(win: DataFrame) -> DataFrame:
         primary_label("valuation_type").alias("val_primary"),
         norm_upper("data_access").alias("access"),
         F.trim("domain").alias("domain"),
-        F.trim("subject_area").alias("subject_area"),
-        "source_category", "valuation_type", "data_access", "n_elements", "coding_source",
-        "coded_at", "loaded_at",
+        "valuation_type", "data_access", "coded_at", "loaded_at",
         is_valid_access(norm_upper("data_access")).alias("valid"),
     )
 

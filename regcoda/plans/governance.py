@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regcoda.operators import graph, registry, scoring
+from regcoda.operators import graph, ranking, registry, scoring
 from regcoda.plans.statistics import clean, manifest
 from regcoda.session import new_run_dir, write_table
 from regcoda.sources import read_table
@@ -75,7 +75,8 @@ def centrality_report_from(agents: DataFrame, g: DataFrame, preds: DataFrame) ->
         .join(deg, "agent_id", "left").join(btw, "agent_id", "left").join(pr, "agent_id", "left")
         .join(preds, "agent_id", "left")
     )
-    out = graph.rank_rows(out, [F.desc("betweenness"), F.asc("agent_id")])
+    # One row per agent (grows with the data): ranked without a single-task window.
+    out = ranking.ordered_position(out, [F.desc("betweenness"), F.asc("agent_id")])
     return out.select(
         "agent_id", "agent_name", "function",
         F.bround("degree_c", 4).alias("degree_c"), F.bround("betweenness", 4).alias("betweenness"),

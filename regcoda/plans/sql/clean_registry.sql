@@ -14,10 +14,8 @@ FROM (
          loaded_at,
          row_number() OVER (PARTITION BY var_id ORDER BY loaded_at DESC, coded_at DESC NULLS LAST,
            upper(trim(data_access)) DESC NULLS LAST, variable_name DESC NULLS LAST, source_document DESC NULLS LAST,
-           source_category DESC NULLS LAST, mas_function DESC NULLS LAST, actor DESC NULLS LAST,
-           actor_type DESC NULLS LAST, valuation_type DESC NULLS LAST, data_access DESC NULLS LAST,
-           domain DESC NULLS LAST, subject_area DESC NULLS LAST, n_elements DESC NULLS LAST,
-           coding_source DESC NULLS LAST, notes DESC NULLS LAST) AS rn
+           mas_function DESC NULLS LAST, actor DESC NULLS LAST, actor_type DESC NULLS LAST,
+           valuation_type DESC NULLS LAST, data_access DESC NULLS LAST, domain DESC NULLS LAST) AS rn
   FROM registry_vars
 ) v
 WHERE rn = 1 AND access IN ('OBSERVED', 'PARTIAL', 'MNAR')

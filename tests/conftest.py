@@ -26,6 +26,7 @@ def spark():
     s = (
         SparkSession.builder.master("local[*]").appName("regcoda-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", ck)

@@ -141,3 +141,18 @@ def test_weighted_betweenness_matches_brute_force(spark):
     n = len(nodes)
     for v in nodes:
         assert got[v] == pytest.approx(brute[v] / ((n - 1) * (n - 2)), abs=1e-12)
+
+
+def test_ordered_position_matches_window_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from regcoda.operators.ranking import ordered_position
+
+    # Made-up values with many ties, spread over several partitions.
+    df = spark.range(0, 5000, numPartitions=7).select(
+        F.col("id"), (F.col("id") * 7919 % 13).cast("double").alias("x"))
+    order = [F.desc("x"), F.asc("id")]
+    got = {r["id"]: r["rank"] for r in ordered_position(df, order).collect()}
+    want = {r["id"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want

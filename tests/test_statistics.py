@@ -1,4 +1,4 @@
-"""Chi-square battery and profiles checked against plain-Python recomputation."""
+"""Chi-square battery checked against a plain-Python recomputation."""
 
 from __future__ import annotations
 
