@@ -78,14 +78,15 @@ def onehot_rows(df: DataFrame, cats: DataFrame, key: str = "var_id", features: S
 
 
 def encoder_stages(features: Sequence[str] = FEATURES) -> list:
-    """Indexers (alphabetical, unseen kept as an extra index) and one-hot encoders that drop only that
-    extra index: every training category gets a slot and an unseen value encodes as all zeros."""
+    """Indexers (alphabetical, unseen values mapped to one extra last index) and one-hot encoders
+    that drop that last index: every training category gets exactly one slot, in code-point order,
+    and an unseen value encodes as all zeros."""
     stages = []
     for c in features:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
                                     stringOrderType="alphabetAsc"))
     stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in features],
-                                outputCols=[f"{c}__oh" for c in features], dropLast=True, handleInvalid="keep"))
+                                outputCols=[f"{c}__oh" for c in features], dropLast=True))
     stages.append(VectorAssembler(inputCols=[f"{c}__oh" for c in features], outputCol="features"))
     return stages
 
@@ -214,10 +215,18 @@ def class_report(conf: DataFrame) -> DataFrame:
 
 
 def feature_names(pm: PipelineModel, features: Sequence[str] = FEATURES) -> list[tuple[str, str]]:
-    """(feature name 'column=value', source column) in assembled vector order."""
+    """(feature name 'column=value', source column) in assembled vector order.
+
+    Checked against the encoder's slot counts, so names and coefficients can never be paired
+    out of step.
+    """
     out = []
     indexers = [s for s in pm.stages if hasattr(s, "labels") and hasattr(s, "getInputCol")]
-    for c, ix in zip(features, indexers):
+    encoder = next(s for s in pm.stages if hasattr(s, "categorySizes"))
+    sizes = list(encoder.categorySizes)
+    for c, ix, size in zip(features, indexers, sizes):
+        if size - 1 != len(ix.labels):
+            raise ValueError(f"one-hot slots of {c} do not match its {len(ix.labels)} training categories")
         for lab in ix.labels:
             out.append((f"{c}={lab}", c))
     return out

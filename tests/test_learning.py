@@ -64,3 +64,28 @@ def test_confusion_and_report_agree(spark):
     assert rep["1"].precision == pytest.approx(3 / 5)
     assert rep["1"].recall == pytest.approx(3 / 4)
     assert rep["0"].support == 7 and rep["weighted"].support == 11
+
+
+def test_lr_is_at_the_regularised_optimum(spark):
+    """Gradient of sum log-loss + 1/2 |w|^2 (intercept free) vanishes at the fitted coefficients."""
+    import numpy as np
+
+    d = learning.prepared(spark, data("sf0.01"))
+    train = d.filter("part = 'train'")
+    pm = ml.fit(train, "lr")
+    names = [n for n, _ in ml.feature_names(pm)]
+    w = pm.stages[-1].coefficients.toArray()
+    b = pm.stages[-1].intercept
+    rows = train.select(*ml.FEATURES, "y").collect()
+    index = {n: i for i, n in enumerate(names)}
+    x = np.zeros((len(rows), len(names)))
+    for i, r in enumerate(rows):
+        for c in ml.FEATURES:
+            j = index.get(f"{c}={r[c]}")
+            if j is not None:
+                x[i, j] = 1.0
+    y = np.array([r.y for r in rows], dtype=float)
+    p = 1.0 / (1.0 + np.exp(-(x @ w + b)))
+    grad_w = x.T @ (p - y) + w
+    grad_b = float(np.sum(p - y))
+    assert np.max(np.abs(grad_w)) < 1e-3 and abs(grad_b) < 1e-3, (np.max(np.abs(grad_w)), grad_b)
