@@ -89,13 +89,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vid: str = "agent_id", alpha
 
     Stops when the L1 change is below N*tol or after max_iter steps.
     """
-    v = vertices.select(F.col(vid).alias("v")).distinct()
+    v = cut_lineage(vertices.select(F.col(vid).alias("v")).distinct())
     n = v.count()
     if n == 0:
         return vertices.sparkSession.createDataFrame([], f"{vid} long, pagerank double")
     e = edges.select(F.col("source_id").alias("u"), F.col("target_id").alias("v"))
     outdeg = e.groupBy("u").agg(F.count(F.lit(1)).alias("od"))
-    e = e.join(outdeg, "u").persist(StorageLevel.MEMORY_AND_DISK)
+    # Checkpointed so each step's plan starts from the stored edge table, not the cleaning plan.
+    e = cut_lineage(e.join(outdeg, "u"))
     has_out = outdeg.select(F.col("u").alias("v"), F.lit(True).alias("has_out"))
     x = v.join(has_out, "v", "left").select("v", F.coalesce("has_out", F.lit(False)).alias("has_out"),
                                             F.lit(1.0 / n).alias("x"))
@@ -118,7 +119,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vid: str = "agent_id", alpha
         x = nxt.drop("x_old")
         if err < n * tol:
             break
-    e.unpersist()
     return x.select(F.col("v").alias(vid), F.col("x").alias("pagerank"))
 
 
@@ -126,7 +126,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, vid: str = "agent_id", alpha
 # Betweenness (unweighted, directed): level-synchronous Brandes over (source, vertex) state
 
 
-def _brandes_unweighted(sources: DataFrame, e: DataFrame, checkpoint_every: int = 3) -> DataFrame:
+def _brandes_unweighted(sources: DataFrame, e: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """Sum over the given sources of the dependency delta(s, v), v != s.  Returns (v, b)."""
     level = sources.select(F.col("s"), F.col("s").alias("v"), F.lit(1.0).alias("sigma"))
     level = cut_lineage(level)
@@ -145,9 +145,8 @@ def _brandes_unweighted(sources: DataFrame, e: DataFrame, checkpoint_every: int
             nxt.unpersist()
             break
         levels.append(nxt)
+        # Visited pairs are the union of the stored levels; nothing is rewritten per level.
         visited = visited.unionByName(nxt.select("s", "v"))
-        if d % checkpoint_every == 0:
-            visited = cut_lineage(visited)
     # Backward sweep: delta(s,v) = sum over successors w one level deeper of sigma_v/sigma_w (1 + delta_w).
     delta_next = None
     contributions = []
@@ -188,8 +187,9 @@ def betweenness(vertices: DataFrame, edges: DataFrame, vid: str = "agent_id", sa
     spark = vertices.sparkSession
     v = vertices.select(F.col(vid).alias("s")).distinct()
     n = v.count()
-    e = edges.select(F.col("source_id").alias("src"), F.col("target_id").alias("dst")).distinct()
-    e = e.persist(StorageLevel.MEMORY_AND_DISK)
+    # The edge list is checkpointed, not just cached: every BFS level joins it, and a cached table
+    # would carry the whole edge-cleaning plan into each level's plan.
+    e = cut_lineage(edges.select(F.col("source_id").alias("src"), F.col("target_id").alias("dst")).distinct())
     if sample is not None and sample < n:
         k = max(int(sample), 1)
         src = v.orderBy(F.xxhash64("s", F.lit(seed)), "s").limit(k)
@@ -209,7 +209,6 @@ def betweenness(vertices: DataFrame, edges: DataFrame, vid: str = "agent_id", sa
     norm = 1.0 / ((n - 1) * (n - 2)) if n >= 3 else 0.0
     res = v.join(tot, v.s == tot.v, "left").select(
         F.col("s").alias(vid), (F.coalesce("b", F.lit(0.0)) * scale * norm).alias("betweenness"))
-    e.unpersist()
     del spark
     return res
 

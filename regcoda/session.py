@@ -30,9 +30,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing ``df`` as a table under the shared work folder and reading it back.
+
+    Like a reliable checkpoint it survives executor loss and keeps plans of
+    iterative jobs short; unlike an RDD checkpoint, the table read back has
+    file-size statistics, so the planner can still broadcast a small state.
+    Each call writes a new folder of its run.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/regcoda-lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
