@@ -26,7 +26,7 @@ def _split_into_files(df, folder: str, n: int, key: str) -> list[str]:
 
 
 def _stage(paths: list[str], inbox: str) -> None:
-    """Move finished files into the folder the stream watches (file source contract: complete files)."""
+    """Move finished files into the folder the stream watches (a file source expects complete files)."""
     for p in paths:
         for f in os.listdir(p):
             if f.endswith(".parquet"):
