@@ -11,16 +11,25 @@ recomputation could otherwise draw different bounds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regcoda.session import cut_lineage
 
 
-def ordered_position(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` (the order must be total)."""
+def ordered_position(df: DataFrame, order: list[Column], name: str = "rank",
+                     partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` (the order must be total).
+
+    With ``partition_by``, positions restart at 1 in each group: rows are
+    placed in one global order (group keys first) and each group's first
+    position, from one small aggregate per group, is subtracted.
+    """
+    keys = list(partition_by)
     tagged = (
-        df.orderBy(*order)
+        df.orderBy(*[F.asc(k) for k in keys], *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
@@ -29,8 +38,48 @@ def ordered_position(df: DataFrame, order: list[Column], name: str = "rank") ->
     per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (
+    out = (
         tagged.join(F.broadcast(offsets.select("_pid", "_off", "_first")), "_pid")
         .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("long"))
         .drop("_pid", "_mid", "_off", "_first")
     )
+    if not keys:
+        return out
+    start = out.groupBy(*keys).agg(F.min(name).alias("_start"))
+    return out.join(start, keys).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+
+
+def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Per group: ``q0, q1, ...`` = quantiles of ``value`` by linear interpolation between order
+    statistics at position p*(k-1), 0-based (k = rows of the group).
+
+    Exact and distributed: values are placed by ``ordered_position`` and only
+    the (at most two) order statistics around each position are looked up, so
+    no group is gathered into one aggregation buffer.
+    """
+    keys = list(keys) or []
+    data = values.select(*keys, F.col(value).alias("_v"))
+    group_keys = keys or ["_all"]
+    if not keys:
+        data = data.withColumn("_all", F.lit(0))
+    ranked = ordered_position(data, [F.asc("_v")], "_pos", partition_by=group_keys)
+    sizes = data.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_k"))
+    wanted = None
+    for i, p in enumerate(probs):
+        h = (F.col("_k") - 1) * F.lit(float(p))
+        part = sizes.select(*group_keys, F.lit(i).alias("_q"), h.alias("_h"),
+                            F.floor(h).cast("long").alias("_lo"), F.ceil(h).cast("long").alias("_hi"))
+        wanted = part if wanted is None else wanted.unionByName(part)
+    # wanted has one row per group and probability: groups are few (dimensions, or one).
+    picked = (
+        ranked.join(F.broadcast(wanted), group_keys)
+        .filter((F.col("_pos") - 1 == F.col("_lo")) | (F.col("_pos") - 1 == F.col("_hi")))
+        .groupBy(*group_keys, "_q", "_h", "_lo").agg(
+            F.max(F.when(F.col("_pos") - 1 == F.col("_lo"), F.col("_v"))).alias("_vlo"),
+            F.max(F.when(F.col("_pos") - 1 == F.col("_hi"), F.col("_v"))).alias("_vhi"),
+        )
+        .withColumn("_qv", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
+    )
+    out = picked.groupBy(*group_keys).agg(
+        *[F.max(F.when(F.col("_q") == i, F.col("_qv"))).cast("double").alias(f"q{i}") for i in range(len(probs))])
+    return out if keys else out.drop("_all")
