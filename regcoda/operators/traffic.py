@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regcoda.functions.cols import norm_upper
+from regcoda.operators.ranking import ordered_position
 
 FILING_KEY = ["year", "month", "carrier_code", "origin", "destination", "service_class"]
 CLEAN_COLUMNS = [
@@ -186,7 +187,7 @@ def declared_kpis(clean: DataFrame, share_at_risk: float = 0.05) -> DataFrame:
     """Per (carrier_code, year): unit ratios, load factor, route Gini, proration share and delay exposure.
 
     Long form (carrier_code, year, kpi, value).  Route-level aggregates are
-    computed first; the Gini window runs over one carrier-year's routes.
+    computed first; the Gini needs each route's rank within its carrier-year.
     """
     by_cy = clean.groupBy("carrier_code", "year").agg(
         F.sum("passengers").alias("pax"), F.sum("seats").alias("seats"), F.sum("departures").alias("deps"),
@@ -196,8 +197,10 @@ def declared_kpis(clean: DataFrame, share_at_risk: float = 0.05) -> DataFrame:
     )
     routes = clean.groupBy("carrier_code", "year", "origin", "destination").agg(
         F.sum("passengers").alias("x"), F.max("distance_km").alias("d"))
-    w = Window.partitionBy("carrier_code", "year").orderBy("x", "origin", "destination")
-    ranked = routes.withColumn("i", F.row_number().over(w))
+    # Routes of one carrier-year can be many (one carrier files a large share of all rows), so the
+    # rank inside each carrier-year comes from a distributed ordering, not a window per group.
+    ranked = ordered_position(routes, [F.asc("x"), F.asc("origin"), F.asc("destination")], "i",
+                              ["carrier_code", "year"])
     gini = ranked.groupBy("carrier_code", "year").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(F.col("i") * F.col("x")).alias("six"),
         F.max("d").alias("dmax"), F.sum("d").alias("dsum"),

@@ -1,0 +1,43 @@
+"""Declared traffic KPIs checked against brute-force formulas on rows the test builds."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import defaultdict
+
+from regcoda.operators import traffic as tr
+
+
+def gini(xs: list[float]) -> float:
+    """Mean absolute difference over all pairs divided by twice the mean."""
+    n = len(xs)
+    mean = sum(xs) / n
+    return sum(abs(a - b) for a in xs for b in xs) / (2 * n * n * mean)
+
+
+def test_route_gini_and_proration(spark):
+    # Made-up filings: two carrier-years, routes with tied passenger totals and one repeated route.
+    t = dt.datetime(2023, 3, 1)
+    rows = []
+    rid = 0
+    for carrier, year, routes in (("AA", 2023, [("X", "Y", 100, 500.0), ("X", "Z", 100, 800.0), ("Y", "Z", 40, 300.0),
+                                                ("Z", "X", 700, 800.0)]),
+                                  ("BB", 2024, [("P", "Q", 5, 1200.0), ("Q", "P", 5, 1200.0), ("P", "R", 90, 2500.0)])):
+        for o, d, pax, km in routes:
+            for month in (1, 2):
+                rid += 1
+                rows.append((rid, year, month, carrier, o, d, "F", 2, pax + 50, pax, km, t))
+    df = spark.createDataFrame(rows, "record_id long, year int, month int, carrier_code string, origin string, "
+                                     "destination string, service_class string, departures long, seats long, "
+                                     "passengers long, distance_km double, filed_at timestamp")
+    got = {(r.carrier_code, r.year, r.kpi): r.value for r in tr.declared_kpis(df).collect()}
+    per = defaultdict(lambda: defaultdict(float))
+    dist = defaultdict(dict)
+    for _, year, _, carrier, o, d, _, _, _, pax, km, _ in rows:
+        per[(carrier, year)][(o, d)] += pax
+        dist[(carrier, year)][(o, d)] = km
+    for key, routes in per.items():
+        assert math.isclose(got[(*key, "route_gini")], gini(list(routes.values())), rel_tol=1e-12)
+        ds = list(dist[key].values())
+        assert math.isclose(got[(*key, "max_proration_share")], max(ds) / sum(ds), rel_tol=1e-12)
