@@ -4,8 +4,9 @@ Vertices and edges are DataFrames; no graph is ever held on one machine.
 PageRank and betweenness are level-synchronous: each step is one join of the
 current state with the edge table plus one partial-aggregated group-by, and
 the driver only sees the scalar that decides whether to stop.  Iteration
-state is checkpointed into the shared checkpoint folder (reliable, survives
-executor loss) every few steps so lineage stays short.
+state is written as a table to the shared work folder (it survives executor
+loss) every few steps, or every step where plans would otherwise grow, so
+lineage and plans stay short.
 """
 
 from __future__ import annotations
@@ -184,7 +185,6 @@ def betweenness(vertices: DataFrame, edges: DataFrame, vid: str = "agent_id", sa
     dependency is scaled by N/k.  Sources run in batches so the (source,
     vertex) state stays below ``batch_pairs`` rows.
     """
-    spark = vertices.sparkSession
     v = vertices.select(F.col(vid).alias("s")).distinct()
     n = v.count()
     # The edge list is checkpointed, not just cached: every BFS level joins it, and a cached table
@@ -209,7 +209,6 @@ def betweenness(vertices: DataFrame, edges: DataFrame, vid: str = "agent_id", sa
     norm = 1.0 / ((n - 1) * (n - 2)) if n >= 3 else 0.0
     res = v.join(tot, v.s == tot.v, "left").select(
         F.col("s").alias(vid), (F.coalesce("b", F.lit(0.0)) * scale * norm).alias("betweenness"))
-    del spark
     return res
 
 
