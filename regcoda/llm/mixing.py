@@ -19,7 +19,7 @@ WEIGHTS = [5, 2, 1]
 #: A source is repeated this many times at most.
 MAX_EPOCHS = 3
 #: Documents in one key range.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def source_targets(sources: DataFrame, weights: list[int] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
