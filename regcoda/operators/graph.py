@@ -177,13 +177,13 @@ def _brandes_unweighted(sources: DataFrame, e: DataFrame, checkpoint_every: int
 
 
 def betweenness(vertices: DataFrame, edges: DataFrame, vid: str = "agent_id", sample: int | None = None,
-                seed: int = 42, batch_pairs: int = 20_000_000) -> DataFrame:
+                seed: int = 42) -> DataFrame:
     """Directed unweighted betweenness normalised by (N-1)(N-2).
 
     Exact over all sources by default.  With ``sample = k`` the sources are k
     vertices drawn uniformly without replacement (hash of id and seed) and each
-    dependency is scaled by N/k.  Sources run in batches so the (source,
-    vertex) state stays below ``batch_pairs`` rows.
+    dependency is scaled by N/k.  All sources run in one pass; those without
+    out-edges add nothing and are left out.
     """
     v = vertices.select(F.col(vid).alias("s")).distinct()
     n = v.count()
@@ -196,15 +196,8 @@ def betweenness(vertices: DataFrame, edges: DataFrame, vid: str = "agent_id", sa
     else:
         k = n
         src = v
-    src = cut_lineage(src.withColumn("_b", F.lit(0)))
-    n_batches = max(1, -(-k * n // batch_pairs))
-    if n_batches > 1:
-        src = cut_lineage(src.withColumn("_b", F.pmod(F.xxhash64("s", F.lit(seed + 1)), F.lit(n_batches))))
-    parts = [_brandes_unweighted(src.filter(F.col("_b") == b).select("s"), e) for b in range(n_batches)]
-    tot = parts[0]
-    for p in parts[1:]:
-        tot = tot.unionByName(p)
-    tot = tot.groupBy("v").agg(F.sum("b").alias("b"))
+    src = src.join(e.select(F.col("src").alias("s")), "s", "left_semi")
+    tot = _brandes_unweighted(cut_lineage(src), e)
     scale = (n / k) if k else 0.0
     norm = 1.0 / ((n - 1) * (n - 2)) if n >= 3 else 0.0
     res = v.join(tot, v.s == tot.v, "left").select(

@@ -25,11 +25,14 @@ MODELS = ("lr", "rf", "gbt")
 
 
 def class_ranks(df: DataFrame, key: str, label: str, seed: int, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Add ``_rank``: 0-based pseudo-random position of each row within its class."""
+    """Add ``_rank``: 0-based position of each row of a class in the order of a seeded hash.
+
+    Buckets are ranges of the hash, so the position doesn't depend on their number.
+    """
     n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     h = F.xxhash64(F.col(key), F.lit(seed))
-    keyed = df.withColumn("_h", h).withColumn("_bk", F.pmod(F.col("_h"), F.lit(buckets)))
+    keyed = df.withColumn("_h", h).withColumn("_bk", F.floor((F.col("_h") / F.lit(2.0 ** 64) + 0.5) * F.lit(buckets)))
     sizes = keyed.groupBy(label, "_bk").agg(F.count(F.lit(1)).alias("_sz"))
     # One row per (class, bucket): a small table.
     w_off = Window.partitionBy(label).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
@@ -118,13 +121,10 @@ def with_class_weights(train: DataFrame, label: str = "y") -> DataFrame:
         "w", F.lit(float(total)) / (F.lit(float(max(k, 1))) * F.col("_nc"))).drop("_nc")
 
 
-def fit(train: DataFrame, model: str, label: str = "y", seed: int = 42,
-        rows_per_partition: int = 200_000) -> PipelineModel:
-    """Fit encoder + model.  Iterative learners run one job per step, so the training set is
-    coalesced to partitions of about ``rows_per_partition`` rows to keep per-step overhead low."""
+def fit(train: DataFrame, model: str, label: str = "y", seed: int = 42) -> PipelineModel:
+    """Fit encoder + model."""
     n_train = train.count()
     data = with_class_weights(train, label) if model == "rf" else train
-    data = data.coalesce(max(1, -(-n_train // rows_per_partition)))
     return Pipeline(stages=encoder_stages() + [make_estimator(model, n_train, label, seed)]).fit(data)
 
 

@@ -1,14 +1,11 @@
 """Positions and quantiles in an order without gathering a large group into one task.
 
-``Window.orderBy`` with no partition key moves every row to a single task,
-and an exact percentile holds a whole group in one aggregation buffer.  Both
-are used only after checking that the largest group is small.  Otherwise,
-for tables that grow with the data (one row per agent, say), the rows are
-sorted with a range-partitioned ``orderBy``; each sorted partition
-numbers its rows locally, and one small table of per-partition counts turns
-local numbers into global positions.  The sorted, numbered table is
-checkpointed first, because range bounds come from sampling and a
-recomputation could otherwise draw different bounds.
+``Window.orderBy`` with no partition key moves every row to a single task.
+Here the rows are sorted with a range-partitioned ``orderBy``; each sorted
+partition numbers its rows locally, and one small table of per-partition
+counts turns local numbers into global positions.  The sorted, numbered table
+is stored first, because range bounds come from sampling and a recomputation
+could otherwise draw different bounds.
 """
 
 from __future__ import annotations
@@ -21,34 +18,14 @@ from pyspark.sql import functions as F
 from regcoda.session import cut_lineage
 
 
-# Largest group that one task may rank or hold in an aggregation buffer.  Checked before the
-# in-task path is chosen; larger groups take the distributed path.
-SMALL_GROUP_ROWS = 200_000
-
-
-def _largest_group(df: DataFrame, keys: list[str]) -> int:
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k")) if keys else df.select(F.lit(1).alias("_k"))
-    top = sizes.agg(F.max("_k")).first()[0] if keys else df.count()
-    return int(top or 0)
-
-
-def ordered_position(df: DataFrame, order: list[Column], name: str = "rank",
-                     partition_by: Sequence[str] = (), small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+def ordered_position(df: DataFrame, order: list[Column], name: str = "rank", partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (the order must be total).
 
-    With ``partition_by``, positions restart at 1 in each group.  When the
-    largest group is known to be small, a window ranks it in one task;
-    otherwise rows are placed in one global order (group keys first) and each
-    group's first position, from one small aggregate per group, is subtracted.
+    With ``partition_by``, positions restart at 1 in each group: rows are placed
+    in one global order (group keys first), and each group's first position,
+    from one small aggregate per group, is subtracted.
     """
     keys = list(partition_by)
-    if _largest_group(df, keys) <= small_group_rows:
-        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-    return _distributed_position(df, order, name, keys)
-
-
-def _distributed_position(df: DataFrame, order: list[Column], name: str, keys: list[str]) -> DataFrame:
     tagged = (
         df.orderBy(*[F.asc(k) for k in keys], *order)
         .withColumn("_pid", F.spark_partition_id())
@@ -70,45 +47,13 @@ def _distributed_position(df: DataFrame, order: list[Column], name: str, keys: l
     return out.join(start, keys).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Per group: ``q0, q1, ...`` = quantiles of ``value`` by linear interpolation between order
     statistics at position p*(k-1), 0-based (k = rows of the group).
 
-    Small groups (checked) use Spark's exact ``percentile``.  Larger ones are
-    placed by a distributed ordering and only the (at most two) order
-    statistics around each position are looked up, so no large group is
-    gathered into one aggregation buffer.
+    Equal values are counted first, so a group is held as its distinct values.
     """
-    keys = list(keys) or []
-    data = values.select(*keys, F.col(value).alias("_v"))
-    group_keys = keys or ["_all"]
-    if not keys:
-        data = data.withColumn("_all", F.lit(0))
-    if _largest_group(data, group_keys) <= small_group_rows:
-        # Small groups: Spark's exact percentile (same interpolation) in one aggregation buffer each.
-        q = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]))
-        out = data.groupBy(*group_keys).agg(q.alias("_q")).select(
-            *group_keys, *[F.col("_q")[i].cast("double").alias(f"q{i}") for i in range(len(probs))])
-        return out if keys else out.drop("_all")
-    ranked = _distributed_position(data, [F.asc("_v")], "_pos", group_keys)
-    sizes = data.groupBy(*group_keys).agg(F.count(F.lit(1)).alias("_k"))
-    wanted = None
-    for i, p in enumerate(probs):
-        h = (F.col("_k") - 1) * F.lit(float(p))
-        part = sizes.select(*group_keys, F.lit(i).alias("_q"), h.alias("_h"),
-                            F.floor(h).cast("long").alias("_lo"), F.ceil(h).cast("long").alias("_hi"))
-        wanted = part if wanted is None else wanted.unionByName(part)
-    # wanted has one row per group and probability: groups are few (dimensions, or one).
-    picked = (
-        ranked.join(F.broadcast(wanted), group_keys)
-        .filter((F.col("_pos") - 1 == F.col("_lo")) | (F.col("_pos") - 1 == F.col("_hi")))
-        .groupBy(*group_keys, "_q", "_h", "_lo").agg(
-            F.max(F.when(F.col("_pos") - 1 == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-            F.max(F.when(F.col("_pos") - 1 == F.col("_hi"), F.col("_v"))).alias("_vhi"),
-        )
-        .withColumn("_qv", F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
-    )
-    out = picked.groupBy(*group_keys).agg(
-        *[F.max(F.when(F.col("_q") == i, F.col("_qv"))).cast("double").alias(f"q{i}") for i in range(len(probs))])
-    return out if keys else out.drop("_all")
+    counts = values.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_k"))
+    q = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_k"))
+    return counts.groupBy(*keys).agg(q.alias("_q")).select(
+        *keys, *[F.col("_q")[i].cast("double").alias(f"q{i}") for i in range(len(probs))])

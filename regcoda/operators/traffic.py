@@ -105,7 +105,8 @@ def monthly_states(aligned: DataFrame, lf_high: float = 0.85, pay_a: float = 0.7
     second_cost = F.when(F.col("lf_a") < lf_high, 400).otherwise(700)
     geo = F.sqrt(F.col("pax_a").cast("double") * F.col("pax_b").cast("double"))
     # At most twelve rows (one per month), so an unpartitioned window is tiny.
-    intensity = geo / F.max(geo).over(Window.partitionBy(F.lit(1)))
+    largest = F.max(geo).over(Window.partitionBy(F.lit(1)))
+    intensity = F.when(largest > 0, geo / F.when(largest > 0, largest))
     out = aligned.select(
         "month", "lf_a", "lf_b", "pax_a", "pax_b",
         revenue.cast("int").alias("revenue_score"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regcoda.operators import keywords as kw
 from regcoda.plans.statistics import manifest
-from regcoda.session import new_run_dir, write_table
+from regcoda.session import run_dir, write_table
 from regcoda.sources import read_table
 
 
@@ -18,7 +18,7 @@ def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataF
 
 def keyword_term_counts(spark: SparkSession, base: str) -> DataFrame:
     docs, _, terms = _inputs(spark, base)
-    return write_table(kw.term_counts(docs, terms), f"{new_run_dir(spark, 'keyword_counts')}/keyword_term_counts")
+    return write_table(kw.term_counts(docs, terms), f"{run_dir(spark, 'keyword_counts', base)}/keyword_term_counts")
 
 
 def keyword_density(spark: SparkSession, base: str) -> DataFrame:
@@ -64,4 +64,4 @@ def keyword_analysis_job(spark: SparkSession, base: str, out_dir: str) -> DataFr
 
 
 def keyword_analysis_run(spark: SparkSession, base: str) -> DataFrame:
-    return keyword_analysis_job(spark, base, new_run_dir(spark, "keyword_analysis"))
+    return keyword_analysis_job(spark, base, run_dir(spark, "keyword_analysis", base))

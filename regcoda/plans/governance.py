@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regcoda.operators import graph, ranking, registry, scoring
 from regcoda.plans.statistics import clean, manifest
-from regcoda.session import new_run_dir, write_table
+from regcoda.session import run_dir, write_table
 from regcoda.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def agent_graph_job(spark: SparkSession, base: str, out_dir: str) -> tuple[DataF
 
 
 def agent_graph_build(spark: SparkSession, base: str) -> DataFrame:
-    return agent_graph_job(spark, base, new_run_dir(spark, "agent_graph"))[1]
+    return agent_graph_job(spark, base, run_dir(spark, "agent_graph", base))[1]
 
 
 def agent_degree(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +98,7 @@ def _stress(spark: SparkSession, base: str) -> DataFrame:
 
 
 def edge_stress(spark: SparkSession, base: str) -> DataFrame:
-    return write_table(_stress(spark, base), f"{new_run_dir(spark, 'edge_stress')}/edge_stress")
+    return write_table(_stress(spark, base), f"{run_dir(spark, 'edge_stress', base)}/edge_stress")
 
 
 def competing_edges(spark: SparkSession, base: str) -> DataFrame:
@@ -218,7 +218,7 @@ def registry_merge_job(spark: SparkSession, base: str, out_dir: str, r: DataFram
 
 
 def registry_merge(spark: SparkSession, base: str) -> DataFrame:
-    return registry_merge_job(spark, base, new_run_dir(spark, "registry_merge"))
+    return registry_merge_job(spark, base, run_dir(spark, "registry_merge", base))
 
 
 def access_by_origin(spark: SparkSession, base: str) -> DataFrame:
@@ -260,7 +260,7 @@ def governance_graph_job(spark: SparkSession, base: str, out_dir: str) -> DataFr
 
 
 def governance_graph_run(spark: SparkSession, base: str) -> DataFrame:
-    return governance_graph_job(spark, base, new_run_dir(spark, "governance_graph"))
+    return governance_graph_job(spark, base, run_dir(spark, "governance_graph", base))
 
 
 # ---------------------------------------------------------------------------
@@ -281,7 +281,7 @@ def observability_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_register_report(spark: SparkSession, base: str) -> DataFrame:
     rep = scoring.register_report(_labelled(spark, base))
-    return write_table(rep, f"{new_run_dir(spark, 'feature_register')}/feature_register_report")
+    return write_table(rep, f"{run_dir(spark, 'feature_register', base)}/feature_register_report")
 
 
 def feature_dependency_list(spark: SparkSession, base: str) -> DataFrame:

@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regcoda.session import new_run_dir
+from regcoda.session import run_dir
 from regcoda.sources import read_table
 from regcoda.streaming import jobs, stateful
 
 
 def registry_upsert(spark: SparkSession, base: str, n_batches: int = 4) -> DataFrame:
     """Merge registry_vars into a persistent clean registry in loaded_at-ordered batches."""
-    root = new_run_dir(spark, "registry_upsert")
+    root = run_dir(spark, "registry_upsert", base)
     return jobs.registry_upsert_batches(spark, read_table(spark, base, "registry_vars"), root, n_batches)
 
 
 def registry_stream_access_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stream the registry file(s) of the data folder and return the final per-document access counts."""
-    root = new_run_dir(spark, "registry_stream")
+    root = run_dir(spark, "registry_stream", base)
     return stateful.registry_stream_access_counts_job(spark, base, root, file_glob="registry_vars.parquet")
 
 
 def traffic_stream_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Stream the traffic filing file(s) of the data folder and return the final monthly totals."""
-    root = new_run_dir(spark, "traffic_stream")
+    root = run_dir(spark, "traffic_stream", base)
     return stateful.traffic_stream_monthly_job(spark, base, root, file_glob="traffic_segments.parquet")

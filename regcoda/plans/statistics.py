@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from regcoda.operators import registry as reg
 from regcoda.operators import stats
-from regcoda.session import new_run_dir, write_table
+from regcoda.session import run_dir, write_table
 from regcoda.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def clean_registry_job(raw: DataFrame, out_dir: str) -> tuple[DataFrame, reg.Cle
 
 
 def registry_clean(spark: SparkSession, base: str) -> DataFrame:
-    kept, _ = clean_registry_job(read_table(spark, base, "registry_vars"), new_run_dir(spark, "registry_clean"))
+    kept, _ = clean_registry_job(read_table(spark, base, "registry_vars"), run_dir(spark, "registry_clean", base))
     return kept
 
 
@@ -160,4 +160,4 @@ def registry_statistics_job(spark: SparkSession, base: str, out_dir: str) -> Dat
 
 
 def registry_statistics_run(spark: SparkSession, base: str) -> DataFrame:
-    return registry_statistics_job(spark, base, new_run_dir(spark, "registry_statistics"))
+    return registry_statistics_job(spark, base, run_dir(spark, "registry_statistics", base))

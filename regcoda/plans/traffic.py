@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regcoda.operators import traffic as tr
 from regcoda.plans.statistics import manifest
-from regcoda.session import new_run_dir
+from regcoda.session import run_dir, write_table
 from regcoda.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -16,28 +16,16 @@ log = logging.getLogger(__name__)
 DEFAULT_YEAR = 2023
 
 
-def _write_partitioned(df: DataFrame, path: str, cols: list[str]) -> DataFrame:
-    """Write with dynamic partition overwrite: a rerun replaces exactly the partitions it produces."""
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*cols).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    return spark.read.parquet(path)
-
-
 def traffic_clean_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     clean, quarantine = tr.traffic_clean(read_table(spark, base, "traffic_segments"))
-    written = _write_partitioned(clean, f"{out_dir}/traffic_clean", ["year", "month"])
-    q = _write_partitioned(quarantine, f"{out_dir}/traffic_quarantine", ["year"])
+    written = write_table(clean, f"{out_dir}/traffic_clean", ["year", "month"])
+    q = write_table(quarantine, f"{out_dir}/traffic_quarantine", ["year"])
     log.info("traffic clean: %d kept, %d quarantined", written.count(), q.count())
     return written.select(*tr.CLEAN_COLUMNS)
 
 
 def traffic_clean(spark: SparkSession, base: str) -> DataFrame:
-    return traffic_clean_job(spark, base, new_run_dir(spark, "traffic_clean"))
+    return traffic_clean_job(spark, base, run_dir(spark, "traffic_clean", base))
 
 
 def _clean(spark: SparkSession, base: str) -> DataFrame:
@@ -104,7 +92,7 @@ def traffic_states_job(spark: SparkSession, base: str, out_dir: str, carrier_a:
     written = {"traffic_clean": clean}
     for name, (df, parts) in tables.items():
         if parts:
-            written[name] = _write_partitioned(df, f"{out_dir}/{name}", parts)
+            written[name] = write_table(df, f"{out_dir}/{name}", parts)
         else:
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
             written[name] = spark.read.parquet(f"{out_dir}/{name}")
@@ -112,7 +100,7 @@ def traffic_states_job(spark: SparkSession, base: str, out_dir: str, carrier_a:
 
 
 def traffic_states_run(spark: SparkSession, base: str) -> DataFrame:
-    return traffic_states_job(spark, base, new_run_dir(spark, "traffic_states"))
+    return traffic_states_job(spark, base, run_dir(spark, "traffic_states", base))
 
 
 def declared_kpi_ratios(spark: SparkSession, base: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Session helpers: shared work folder and run folders for written tables."""
+"""Session helpers: the shared work folder and written tables."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir`` (the folder every executor can reach
-    on a cluster).  The session must name it; the library never invents a
-    machine-local folder.
+    ``spark.checkpoint.dir`` names it, the folder that every executor can reach
+    on a cluster; without it, the warehouse folder serves.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the work root for one run of a job."""
-    return f"{work_root(spark)}/regcoda-runs/{job}-{uuid.uuid4().hex[:12]}"
+def run_dir(spark: SparkSession, job: str, base: str) -> str:
+    """Folder of a job over the tables in ``base``: the same on every run, so a rerun replaces or resumes."""
+    return f"{work_root(spark)}/regcoda-runs/{job}-{hashlib.sha256(base.encode()).hexdigest()[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -44,9 +41,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a result table (replacing an earlier run at that path) and read it back."""
-    w = df.write.mode("overwrite")
+    """Write a result table in place of an earlier one and read it back; empty tables keep their schema."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

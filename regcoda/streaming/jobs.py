@@ -61,19 +61,29 @@ class RegistryStore:
 
 
 def registry_upsert_batches(spark: SparkSession, raw: DataFrame, root: str, n_batches: int = 4) -> DataFrame:
-    """Split raw rows into batches by loaded_at order and merge them one by one; returns the target."""
+    """Merge the raw rows in batches by loaded_at order and return the target.
+
+    Rows loaded after the last merged one are taken, so a rerun goes on where a
+    stopped run ended and adds what has arrived since.
+    """
+    store = RegistryStore(spark, root)
+    done = store.state.latest_version()
+    at = lambda micros: F.timestamp_micros(F.lit(micros))
+    since = store.state.current().agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    if since is not None:
+        raw = raw.filter(F.col("loaded_at") > at(since))
+        if raw.isEmpty():
+            return store.target.current()
     secs = raw.select(F.unix_micros("loaded_at").alias("t"))
     cuts = secs.approxQuantile("t", [i / n_batches for i in range(1, n_batches)], 0.001)
     bounds = [None, *sorted(set(int(c) for c in cuts)), None]
-    store = RegistryStore(spark, root)
-    t = F.unix_micros("loaded_at")
     for i in range(len(bounds) - 1):
         lo, hi = bounds[i], bounds[i + 1]
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (t > lo)
+            cond = cond & (F.col("loaded_at") > at(lo))
         if hi is not None:
-            cond = cond & (t <= hi)
-        store.merge(raw.filter(cond), i + 1)
+            cond = cond & (F.col("loaded_at") <= at(hi))
+        store.merge(raw.filter(cond), done + i + 1)
     return store.target.current()
 

@@ -1,23 +1,17 @@
-"""Append-only versioned tables: each commit is one ``version=N`` partition.
+"""Versioned tables: every commit is a folder of its own, and a list names the finished ones.
 
-A commit is a single Spark write in append mode, so its files become visible
-only when the job commits; a stopped write leaves no partial version.  The
-current state is the greatest committed version.  A commit is skipped when
-its version is already present, which makes replaying a batch after a stop
-harmless (the same trick as a transaction id in table formats).
+A version counts once its write has finished and its number is in the list, so
+a stopped write leaves nothing visible and is simply written again.  The
+current state is the greatest version in the list, also when it is empty.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION_DIR = re.compile(r"/version=(\d+)/")
-
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -25,34 +19,25 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _read(self) -> DataFrame | None:
+    def latest_version(self) -> int:
+        """Greatest committed version, 0 before the first."""
         try:
-            return self.spark.read.schema(self._schema_with_version()).parquet(self.path)
+            commits = self.spark.read.schema("version long").parquet(f"{self.path}/commits")
         except AnalysisException:
-            return None  # nothing committed yet
-
-    def latest_version(self) -> int:
-        """Greatest committed version, read from the partition folders (a file listing, no data scan)."""
-        full = self._read()
-        if full is None:
             return 0
-        found = [int(m.group(1)) for f in full.inputFiles() if (m := _VERSION_DIR.search(f))]
-        return max(found, default=0)
-
-    def _schema_with_version(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField("version", T.LongType(), True)])
+        return commits.agg(F.max("version")).first()[0] or 0
 
     def current(self) -> DataFrame:
         v = self.latest_version()
         if v == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self._read().filter(F.col("version") == v).drop("version")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version-{v}")
 
     def commit(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version``; returns False (and writes nothing) if it is already committed."""
         if version <= self.latest_version():
             return False
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        out.withColumn("version", F.lit(version).cast("long")).write.mode("append").partitionBy("version").parquet(
-            self.path)
+        out.write.mode("overwrite").parquet(f"{self.path}/version-{version}")
+        self.spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{self.path}/commits")
         return True

@@ -51,27 +51,29 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class Close(float):
+    """A float that equals others within a relative difference of 1e-9."""
+
+    def __eq__(self, other):
+        return isinstance(other, (int, float)) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    __hash__ = float.__hash__
+
+
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{round(v, 9):.10g}") + 0.0
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v
+    if isinstance(v, (float, decimal.Decimal)):
+        return "nan" if math.isnan(v) else Close(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
 def norm_rows(rows) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    exact = lambda t: [x for x in t if not isinstance(x, Close)]
+    order = lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t)
+    # Exact values sort first, so nearly equal floats don't change the order of rows that differ elsewhere.
+    return sorted(out, key=lambda t: (order(exact(t)), order([float(f"{x:.6g}") for x in t if isinstance(x, Close)])))
 
 
 def spark_rows(df, columns):

@@ -154,18 +154,15 @@ def test_ordered_position_matches_window_rank(spark):
         F.col("id"), (F.col("id") * 7919 % 13).cast("double").alias("x"))
     order = [F.desc("x"), F.asc("id")]
     want = {r["id"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
-    for small in (0, 10_000):  # distributed path, then the checked in-task path
-        got = {r["id"]: r["rank"] for r in ordered_position(df, order, small_group_rows=small).collect()}
-        assert got == want
+    assert {r["id"]: r["rank"] for r in ordered_position(df, order).collect()} == want
     grouped = df.withColumn("g", F.col("id") % 3)
     want_g = {r["id"]: r["rank"] for r in grouped.withColumn(
         "rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
-    got_g = {r["id"]: r["rank"] for r in ordered_position(grouped, order, partition_by=["g"],
-                                                         small_group_rows=0).collect()}
+    got_g = {r["id"]: r["rank"] for r in ordered_position(grouped, order, partition_by=["g"]).collect()}
     assert got_g == want_g
 
 
-def test_exact_quantiles_both_paths(spark):
+def test_exact_quantiles(spark):
     import numpy as np
     from pyspark.sql import functions as F
 
@@ -176,11 +173,9 @@ def test_exact_quantiles_both_paths(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.25, 0.5, 0.75]
     want = {g: [float(np.quantile([v for k, v in rows if k == g], p)) for p in probs] for g in "abc"}
-    for small in (0, 1_000):
-        got = {r["g"]: [r["q0"], r["q1"], r["q2"]] for r in
-               exact_quantiles(df, ["g"], "v", probs, small_group_rows=small).collect()}
-        assert set(got) == set(want)
-        for g in want:
-            assert got[g] == pytest.approx(want[g])
-        one = exact_quantiles(df.filter(F.col("g") == "c"), [], "v", probs, small_group_rows=small).first()
-        assert [one["q0"], one["q1"], one["q2"]] == pytest.approx(want["c"])
+    got = {r["g"]: [r["q0"], r["q1"], r["q2"]] for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert set(got) == set(want)
+    for g in want:
+        assert got[g] == pytest.approx(want[g])
+    one = exact_quantiles(df.filter(F.col("g") == "c"), [], "v", probs).first()
+    assert [one["q0"], one["q1"], one["q2"]] == pytest.approx(want["c"])
