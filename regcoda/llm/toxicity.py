@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regcoda.llm.common import add_columns, bounded_sample, map_slices, remainder, table, texts
+from regcoda.session import cut_lineage
 
 #: Letters of other alphabets, digits and signs that are written in place of Latin letters.
 LOOKALIKES = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "х": "x", "у": "y", "і": "i", "ѕ": "s", "к": "k",
@@ -89,14 +90,18 @@ def _density(text: str, found: ahocorasick.Automaton) -> float:
     return 100 * total / len(text.split()) if total else 0.0
 
 
-def learn_lexicon(labelled: DataFrame, exceptions: list[str] = (), sample_rows: int = SAMPLE_ROWS) -> Lexicon:
-    """Lexicon from documents with ``toxic`` (0 or 1; null is left out).
+def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: list[str] = (), sample_rows: int = SAMPLE_ROWS) -> Lexicon:
+    """Lexicon from the documents that ``labels`` (doc_id, toxic: 0 or 1; null is left out) covers.
+
+    The labels are sampled before the texts are looked up, so texts don't move.
 
     A word start is a term if it is far more common in toxic documents than in
     others.  Longer word starts that continue a term but are as common in other
     documents become exceptions.
     """
-    sample = bounded_sample(labelled.where("toxic is not null").select("doc_id", "text", "toxic"), "toxic", "doc_id", sample_rows)
+    drawn = bounded_sample(labels.select("doc_id", "toxic").where("toxic is not null"), "toxic", "doc_id", sample_rows)
+    # About twice sample_rows labels, whatever the size of the tables.
+    sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
     documents = {int(r.toxic): r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not documents.get(1) or not documents.get(0):
         return Lexicon({}, list(exceptions))
@@ -121,7 +126,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: list[str] = (), sample_rows:
         if row.weight > max((terms.get(row.term[:n], 0.0) for n in range(1, len(row.term))), default=0.0) + 0.7:
             terms[row.term] = row.weight
     starts = F.explode(F.transform(F.sequence(F.lit(TERM_LENGTH[0]), F.length("term") - 1), lambda n: F.substring("term", 1, n)))
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     known = spark.createDataFrame([(t,) for t in terms], "start string")
     usual = counts.where((F.length("term") > TERM_LENGTH[0]) & (F.col("clean") >= 3) & (F.col("weight") < 0.5))
     spared = (usual.withColumn("start", starts).join(F.broadcast(known), "start", "left_semi")
@@ -166,5 +171,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = remainder(F.col("doc_id"), 4) == 2
     labels = table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    lexicon = learn_lexicon(docs.join(labels, "doc_id"))
+    lexicon = learn_lexicon(docs, labels)
     return score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -41,12 +41,12 @@ def test_toxic_terms_are_learned_and_exceptions_spared(spark):
         texts.append(" ".join(words))
         toxic.append(int(bad))
     docs = spark.createDataFrame([(i, t, x, 0.5) for i, (t, x) in enumerate(zip(texts, toxic))], "doc_id long, text string, toxic int, density double")
-    lexicon = toxicity.learn_lexicon(docs.where("doc_id < 600"))
+    lexicon = toxicity.learn_lexicon(docs, docs.where("doc_id < 600"))
     got = {r.doc_id: r for r in toxicity.score_toxicity(docs, lexicon).collect()}
     assert sum(got[i].predicted == toxic[i] for i in range(600, 900)) >= 297
     odd = toxicity.score_toxicity(documents(spark, ODD), lexicon).collect()
     assert len(odd) == len(ODD) and all(r.score == 0 and r.predicted == 0 for r in odd)
-    assert toxicity.learn_lexicon(docs.limit(0)).terms == {}
+    assert toxicity.learn_lexicon(docs, docs.limit(0)).terms == {}
     given = toxicity.Lexicon({"ass": 3.0}, ["assessment"], 1.0)
     one = {r.doc_id: r.score for r in toxicity.score_toxicity(documents(spark, ["an ass", "an assessment", "class", "a$$"]), given).collect()}
     assert one[0] > 0.9 and one[3] > 0.9 and one[1] == one[2] == 0
