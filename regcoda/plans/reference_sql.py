@@ -23,7 +23,7 @@ def _expand(text: str, depth: int = 0) -> str:
 
 # Shared sub-queries that are not queries of their own.
 _FRAGMENTS = {"clean_registry", "keyword_counts", "agent_edges_current", "agent_variables",
-              "traffic_filings_clean", "feature_flags", "fanout_registry"}
+              "traffic_filings_clean", "feature_flags", "fanout_registry", "ticket_sectors", "latest_reports"}
 
 
 def reference_sql() -> dict[str, str]:

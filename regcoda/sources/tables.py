@@ -55,6 +55,21 @@ SCHEMAS: dict[str, T.StructType] = {
         ("passengers", _L), ("distance_km", _D), ("filed_at", _TS),
     ),
     "source_texts": _struct(("doc_id", _L), ("path", _S), ("title", _S), ("body", _S)),
+    "account_entries": _struct(
+        ("entry_id", _L), ("party_code", _S), ("year", _I), ("month", _I), ("item", _S), ("amount", _L),
+        ("replaces_id", _L), ("posted_at", _TS),
+    ),
+    "tickets": _struct(
+        ("ticket_id", _L), ("seller_code", _S), ("origin", _S), ("destination", _S), ("fare", _L),
+        ("sectors", T.ArrayType(_struct(("carrier_code", _S), ("origin", _S), ("destination", _S),
+                                        ("distance_km", _L), ("factor", _D)))),
+        ("sold_at", _TS),
+    ),
+    "flight_reports": _struct(
+        ("report_id", _L), ("flight_id", _L), ("carrier_code", _S), ("origin", _S), ("destination", _S),
+        ("jurisdiction", _S), ("distance_km", _L), ("passengers", _L), ("target_start_at", _TS),
+        ("off_block_at", _TS), ("due_at", _TS), ("arrived_at", _TS), ("reported_at", _TS),
+    ),
 }
 
 
