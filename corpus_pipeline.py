@@ -1,4 +1,9 @@
-"""Corpus pipeline: from raw documents to token counts, one written table per stage."""
+"""Corpus pipeline: from raw documents to token counts, one written table per stage.
+
+Documents keep all their columns up to the mix, whatever their names.  Rows that
+share a doc_id stay or go together.  Null texts count as empty; the first stage
+drops them.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +18,10 @@ from regcoda.session import cut_lineage
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and texts without a letter."""
-    found = language.identify(docs, language.learn_profiles(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    # In a struct, columns called like the new ones keep their values.
+    packed = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    found = language.identify(packed, language.learn_profiles(docs))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("text", "row.*").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

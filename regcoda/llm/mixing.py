@@ -84,8 +84,12 @@ def mix(docs: DataFrame, size: Column | None = None, weights: list[int] = WEIGHT
 
 
 def mixed_documents(docs: DataFrame, mixture: DataFrame) -> DataFrame:
-    """The documents of the mix: one row per epoch, the last one cut where the budget ends."""
-    part = mixture.where("taken > 0").select("doc_id", "size", "taken")
+    """The documents of the mix: one row per epoch, the last one cut where the budget ends.
+
+    Rows that share a doc_id are taken alike; rows without one are left out.
+    """
+    part = (mixture.where("taken > 0").groupBy("doc_id").agg(F.max(F.struct("taken", "size")).alias("most"))
+            .select("doc_id", "most.size", "most.taken"))
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(part, "doc_id").withColumn("epoch", F.explode(copies))
     rows = rows.withColumn("words", F.least(F.col("size"), F.col("taken") - (F.col("epoch") - 1) * F.col("size")).cast("int"))

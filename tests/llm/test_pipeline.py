@@ -31,3 +31,14 @@ def test_stages_keep_clean_documents_once(spark):
 def test_run_reads_and_returns_documents(spark, tmp_path):
     documents(spark, [prose(random.Random(i), 50) for i in range(30)]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 30
+
+
+def test_clashing_columns_and_repeated_ids(spark):
+    # Made-up rows: one repeated in full, and a column called like one that language identification adds.
+    texts = ["alpha beta gamma delta", "one text of its own here", "another text about nothing much"]
+    rows = [(i, t, "en", "s", None, "mine") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:1], SCHEMA.replace("score string", "lang_pred string"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert {r.lang_pred for r in docs.collect()} == {"mine"}
+        assert sorted(r.doc_id for r in docs.collect()) == [0, 0, 1, 2], name
