@@ -98,3 +98,21 @@ def matrix(docs: DataFrame, counts: DataFrame, terms: DataFrame, k: int = 15) ->
     top = corpus_totals(counts, terms).filter(F.col("rank") <= k)
     top_list = [r[0] for r in top.select("term").collect()]
     return _zero_filled(docs.select("doc_id"), counts, "term", top_list, "n")
+
+
+def concordance(docs: DataFrame, terms: list[str], width: int = 5) -> DataFrame:
+    """Every dictionary term in the texts with up to ``width`` tokens on either side.
+
+    The tokens stay in one array per text; only the hits become rows.
+    """
+    tokens = F.col("tokens")
+    places = F.array_compact(F.transform(tokens, lambda t, i: F.when(t.isin(terms), i + 1)))
+
+    def around(at):
+        start = F.greatest(F.lit(1), at - width)
+        return F.struct(at.cast("long").alias("position"), F.element_at(tokens, at).alias("term"),
+                        F.array_join(F.slice(tokens, start, at - start), " ").alias("before"),
+                        F.array_join(F.slice(tokens, at + 1, F.lit(width)), " ").alias("after"))
+
+    split = docs.select("doc_id", F.regexp_extract_all(F.lower("body"), F.lit(TOKEN_PATTERN), 0).alias("tokens"))
+    return split.select("doc_id", F.explode(F.transform(places, around)).alias("hit")).select("doc_id", "hit.*")

@@ -46,6 +46,11 @@ def keyword_corpus_totals(spark: SparkSession, base: str) -> DataFrame:
     return kw.corpus_totals(kw.term_counts(docs, terms), terms)
 
 
+def keyword_concordance(spark: SparkSession, base: str, width: int = 5) -> DataFrame:
+    docs, _, terms = _inputs(spark, base)
+    return kw.concordance(docs, [r.term for r in terms.collect()], width)
+
+
 def keyword_analysis_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Read texts once (the counts table is written and reused), write every content table."""
     docs, bridge, terms = _inputs(spark, base)
