@@ -59,11 +59,12 @@ def proration_shares(tickets: DataFrame) -> DataFrame:
 
 
 def interline_balances(shares: DataFrame) -> DataFrame:
-    """What each pair of carriers owes each other per month for sectors flown on the other's tickets."""
+    """What each pair of carriers owes each other per month (UTC) for sectors flown on the other's tickets."""
+    sold = F.to_utc_timestamp("sold_at", F.current_timezone())
     seller, carrier = F.col("seller_code"), F.col("carrier_code")
     owed = lambda debtor: F.sum(F.when(seller == debtor, F.col("amount")).otherwise(0.0))
     pairs = shares.where(seller != carrier).select(
-        F.date_format("sold_at", "yyyy-MM").alias("month"), F.least(seller, carrier).alias("carrier_a"),
+        F.date_format(sold, "yyyy-MM").alias("month"), F.least(seller, carrier).alias("carrier_a"),
         F.greatest(seller, carrier).alias("carrier_b"), "seller_code", "amount")
     return pairs.groupBy("month", "carrier_a", "carrier_b").agg(
         F.count(F.lit(1)).alias("n_sectors"), owed(F.col("carrier_a")).alias("a_owes_b"),
