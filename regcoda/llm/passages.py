@@ -26,6 +26,10 @@ from regcoda.session import cut_lineage
 WINDOW, RUN = 50, 8
 #: A run is frequent from this many occurrences on, or from this share of all words; the share bounds their number.
 FREQUENT, FREQUENT_SHARE = 1_000, 1e-6
+#: Different strings that a bucket compares in memory; larger buckets are compared window by window across the cluster.
+CROWDED = 5_000
+#: Windows in one string; only texts that repeat themselves reach it.
+LONGEST = 4_096
 
 
 def _run_hashes(lines: list[bytes]) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
@@ -58,7 +62,8 @@ def _packed(lines: list[bytes], frequent: np.ndarray, window: int) -> tuple[np.n
     at = np.flatnonzero(line[:count] == line[window - 1:])
     if not len(at):
         return (none,) * 6
-    new = np.append(True, (np.diff(at) > 1) | (np.diff(least[at]) != 0) | (np.diff(line[at]) != 0))
+    full_up = (at - first[line[at]])[1:] % LONGEST == 0
+    new = np.append(True, (np.diff(at) > 1) | (np.diff(least[at]) != 0) | (np.diff(line[at]) != 0) | full_up)
     begin = np.flatnonzero(new)
     windows = np.diff(np.append(begin, len(at)))
     word = at[begin]
@@ -112,6 +117,16 @@ def _first_documents(bucket: list[tuple[int, int, int, bytes]], window: int) ->
             offset += n
 
 
+def _first_documents_by_window(strings: DataFrame, window: int) -> DataFrame:
+    """The same as ``_first_documents``, for strings of buckets too large for one task: one row per window."""
+    words = F.split(F.col("packed").cast("string"), " ")
+    cut = F.transform(F.sequence(F.lit(0), F.size(words) - window), lambda i: F.array_join(F.slice(words, i + 1, window), " "))
+    each = strings.select("bucket", "key", "first", "latest", F.posexplode(cut).alias("offset", "text"))
+    owners = each.groupBy("text").agg(F.min("first").alias("owner"))
+    return each.join(owners, "text").where("owner < latest").select(
+        "bucket", "key", F.col("offset").cast("long"), F.lit(1).cast("long").alias("windows"), F.col("owner").alias("first"))
+
+
 def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, start, windows): runs of windows that also start in a document with a smaller doc_id."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs))
@@ -152,8 +167,15 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
 
     names = ["bucket", "key", "offset", "windows", "first"]
-    firsts = distinct.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+    large = cut_lineage(strings.select("bucket", "key").distinct().groupBy("bucket").count().where(F.col("count") > CROWDED))
+    small, by_window = distinct, None
+    if not large.isEmpty():
+        small = distinct.join(large, "bucket", "left_anti")
+        by_window = _first_documents_by_window(distinct.join(large, "bucket", "left_semi"), window)
+    firsts = small.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         compare, ", ".join(f"{n} long" for n in names))
+    if by_window is not None:
+        firsts = firsts.unionByName(by_window)
     return strings.select("doc_id", "start", "bucket", "key").join(firsts, ["bucket", "key"]).where("doc_id > first").select(
         "doc_id", (F.col("start") + F.col("offset")).alias("start"), "windows")
 

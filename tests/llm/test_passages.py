@@ -35,8 +35,11 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch):
         texts.append("\n".join(parts))
     docs = documents(spark, texts)
     want = expected(texts, 50)
-    for frequent in (1_000, 20):  # with 20, the runs of the shared line and passages come last in the order
+    # With 20, the runs of the shared line and passages come last in the order; with 2, shared buckets are compared by window.
+    for frequent, crowded, longest in ((1_000, 5_000, 4_096), (20, 5_000, 9), (1_000, 2, 4_096)):
         monkeypatch.setattr(passages, "FREQUENT", frequent)
+        monkeypatch.setattr(passages, "CROWDED", crowded)
+        monkeypatch.setattr(passages, "LONGEST", longest)
         got = {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in passages.without_repeats(docs.repartition(3)).collect()}
         assert got == want
     assert passages.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
