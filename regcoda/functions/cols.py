@@ -46,7 +46,8 @@ def primary_raw(col: str | Column) -> Column:
 
 
 def is_valid_access(col: str | Column) -> Column:
-    return c(col).isin(*ACCESS_STATUSES)
+    """Whether the status is one of the known ones; false for null."""
+    return F.coalesce(c(col).isin(*ACCESS_STATUSES), F.lit(False))
 
 
 def access_score(col: str | Column) -> Column:
