@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regcoda.functions.cols import ACCESS_STATUSES, is_valid_access, norm_upper, sorted_join
+from regcoda.functions.cols import ACCESS_STATUSES, binary_target, is_valid_access, norm_upper, sorted_join
+from regcoda.operators import learning as ml
+from regcoda.operators.registry import choose_versions
+from regcoda.session import cut_lineage
 
 
 def access_history(raw: DataFrame) -> DataFrame:
@@ -37,6 +40,43 @@ def coding_agreement(raw: DataFrame) -> DataFrame:
                          F.when(chance < 1, (F.col("agree") - chance) / (1 - chance)).alias("kappa"))
 
 
+def coding_sources(raw: DataFrame) -> DataFrame:
+    """The coding source of every variable's latest version; of several, the one that sorts first."""
+    versions = raw.groupBy("var_id", "loaded_at", "coded_at", norm_upper("data_access").alias("access")).agg(
+        F.min(F.trim("coding_source")).alias("source"))
+    latest = F.max(F.struct("loaded_at", "coded_at", "access", "source")).alias("v")
+    return versions.groupBy("var_id").agg(latest).select("var_id", "v.source")
+
+
+def access_imputation(raw: DataFrame) -> DataFrame:
+    """Predict whether data is less than fully observed, for variables without a valid access status."""
+    chosen = choose_versions(raw)
+    model_rows = lambda df: ml.feature_frame(df.select("var_id", *ml.FEATURES, binary_target("access").alias("y")))
+    scored = ml.fit_and_score(model_rows(chosen.where("valid")), model_rows(chosen.where("not valid")))
+    given = chosen.where("not valid").select("var_id", F.col("access").alias("access_given"))
+    return given.join(scored, "var_id").select("var_id", "access_given", "score", "pred")
+
+
+def cross_source_validation(clean: DataFrame, sources: DataFrame) -> DataFrame:
+    """F1 and AUC of the access model fitted on one coding source's variables and tested on each other's.
+
+    Coding sources are a short list, so each has a model of its own.
+    """
+    data = cut_lineage(ml.feature_frame(clean.select("var_id", *ml.FEATURES, binary_target("access").alias("y"))).join(
+        sources.where("source is not null"), "var_id"))
+    sizes = {r.source: r["count"] for r in data.groupBy("source").count().orderBy("source").collect()}
+    rows = []
+    for train in sizes:
+        scored = cut_lineage(ml.fit_and_score(data.where(F.col("source") == train), data.where(F.col("source") != train)))
+        scored = scored.join(sources, "var_id")
+        for test in sizes:
+            if test != train:
+                m = ml.binary_metrics(scored.where(F.col("source") == test)).first()
+                rows.append((train, test, sizes[train], sizes[test], float(m.f1), float(m.auc)))
+    return clean.sparkSession.createDataFrame(
+        rows, "train_source string, test_source string, n_train long, n_test long, f1 double, auc double")
+
+
 def competing_names(clean: DataFrame) -> DataFrame:
     """Names, compared in lower case, that several actor types use with several valuations."""
     names = clean.groupBy(F.lower("variable_name").alias("name")).agg(

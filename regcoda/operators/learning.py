@@ -135,6 +135,19 @@ def score(pm: PipelineModel, df: DataFrame, key: str = "var_id", label: str = "y
     return out.withColumn("pred", (F.col("score") >= 0.5).cast("int"))
 
 
+def fit_and_score(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Score ``rows`` by a logistic regression fitted on ``train``.
+
+    If ``train`` has one class only, that class is every score; if it is empty, scores are null.
+    """
+    classes = [r.y for r in train.select("y").distinct().collect()]
+    if len(classes) == 2:
+        return score(fit(train, "lr"), rows)
+    only = F.lit(float(classes[0]) if classes else None).cast("double")
+    return rows.select("var_id", F.col("y").cast("int").alias("y"), only.alias("score")).withColumn(
+        "pred", (F.col("score") >= 0.5).cast("int"))
+
+
 # ---------------------------------------------------------------------------
 # Metrics
 

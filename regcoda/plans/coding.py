@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from regcoda.operators import coding
-from regcoda.plans.statistics import clean
+from regcoda.plans.statistics import clean, manifest
 from regcoda.session import run_dir, write_table
 from regcoda.sources import SCHEMAS, read_table
 from regcoda.sources.csv_files import read_csv, write_csv
@@ -29,6 +29,24 @@ def competing_names(spark: SparkSession, base: str) -> DataFrame:
     return coding.competing_names(clean(spark, base))
 
 
+def access_imputation(spark: SparkSession, base: str) -> DataFrame:
+    return coding.access_imputation(read_table(spark, base, "registry_vars"))
+
+
+def cross_source_validation(spark: SparkSession, base: str) -> DataFrame:
+    return coding.cross_source_validation(clean(spark, base), coding.coding_sources(read_table(spark, base, "registry_vars")))
+
+
+def coding_quality_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Write every table on coding quality, in place of an earlier run's; returns the manifest."""
+    jobs = (access_history, coding_agreement, competing_names, cross_source_validation, access_imputation)
+    return manifest(spark, {job.__name__: write_table(job(spark, base), f"{out_dir}/{job.__name__}") for job in jobs})
+
+
+def coding_quality_run(spark: SparkSession, base: str) -> DataFrame:
+    return coding_quality_job(spark, base, run_dir(spark, "coding_quality", base))
+
+
 def variable_agent_map(spark: SparkSession, base: str) -> DataFrame:
     """Write the mapping and report how many variables of each function have no agent."""
     found = coding.variable_agent_map(clean(spark, base), read_table(spark, base, "var_agents"), read_table(spark, base, "agents"))

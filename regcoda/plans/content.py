@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regcoda.operators import keywords as kw
 from regcoda.plans.statistics import manifest
 from regcoda.session import run_dir, write_table
 from regcoda.sources import read_table
+from regcoda.sources.text_files import read_texts, write_texts
 
 
 def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -51,6 +55,18 @@ def keyword_concordance(spark: SparkSession, base: str, width: int = 5) -> DataF
     return kw.concordance(docs, [r.term for r in terms.collect()], width)
 
 
+def text_file_load(spark: SparkSession, base: str) -> DataFrame:
+    """Write the source texts as files, and load the folder as lower-cased documents; a missing file gives empty text."""
+    out_dir = run_dir(spark, "text_files", base)
+    # A folder of its own for each run, so that no file of an earlier run is read.
+    folder = f"{out_dir}/files-{uuid.uuid4().hex}"
+    texts = read_table(spark, base, "source_texts")
+    write_texts(texts.select("doc_id", F.col("body").alias("text")), folder)
+    text = F.lower("text")
+    return write_table(read_texts(texts, folder).select(
+        "doc_id", "found", F.length(text).cast("long").alias("n_chars"), text.alias("text")), f"{out_dir}/documents")
+
+
 def keyword_analysis_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Read texts once (the counts table is written and reused), write every content table."""
     docs, bridge, terms = _inputs(spark, base)
