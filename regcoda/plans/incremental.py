@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regcoda.session import run_dir
 from regcoda.sources import read_table
+from regcoda.sources.tables import table_state
 from regcoda.streaming import jobs, stateful
 
 
+def _state_dir(spark: SparkSession, job: str, base: str, table: str) -> str:
+    """Folder of a job's state for the table's present files: a stopped run resumes, a changed table starts anew."""
+    return run_dir(spark, job, f"{base} {table_state(spark, base, table)}")
+
+
 def registry_upsert(spark: SparkSession, base: str, n_batches: int = 4) -> DataFrame:
     """Merge registry_vars into a persistent clean registry in loaded_at-ordered batches."""
-    root = run_dir(spark, "registry_upsert", base)
+    root = _state_dir(spark, "registry_upsert", base, "registry_vars")
     return jobs.registry_upsert_batches(spark, read_table(spark, base, "registry_vars"), root, n_batches)
 
 

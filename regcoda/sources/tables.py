@@ -9,6 +9,7 @@ they need and Catalyst prunes the rest at the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _I, _D, _TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampType()
@@ -82,5 +83,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def table_state(spark: SparkSession, base: str, name: str) -> str:
+    """Text that changes whenever a file of the table is added, removed or rewritten; no contents are read."""
+    files = spark.read.format("binaryFile").load(table_path(base, name))
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return "-".join(map(str, files.agg(F.count(F.lit(1)), F.sum(digest)).first()))
+
+
 def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]

@@ -32,6 +32,8 @@ _CLEAN_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 _QUAR_SCHEMA = T.StructType(list(_REG_STATE_SCHEMA.fields) + [T.StructField("reason", T.StringType())])
+# Greatest loaded_at of every batch but the last, in microseconds.
+_RUN_SCHEMA = T.StructType([T.StructField("cuts", T.ArrayType(T.LongType()))])
 
 
 class RegistryStore:
@@ -61,22 +63,25 @@ class RegistryStore:
 
 
 def registry_upsert_batches(spark: SparkSession, raw: DataFrame, root: str, n_batches: int = 4) -> DataFrame:
-    """Merge the raw rows in batches by loaded_at order and return the target.
+    """Merge all raw rows in batches by loaded_at order and return the target.
 
-    Rows loaded after the last merged one are taken, so a rerun goes on where a
-    stopped run ended and adds what has arrived since.
+    Every run merges into a store of its own, so rows that have left the raw
+    table leave no trace.  A run's batch limits are listed before its first
+    merge; after a stop, the next run goes on with them in the same store.
+    ``root`` must belong to one state of the raw table.
     """
-    store = RegistryStore(spark, root)
-    done = store.state.latest_version()
+    runs = VersionedTable(spark, f"{root}/runs", _RUN_SCHEMA)
+    run = runs.latest_version()
+    store = RegistryStore(spark, f"{root}/run-{run}")
+    cuts = runs.current().first().cuts if run else []
+    if run == 0 or store.state.latest_version() > len(cuts):
+        secs = raw.select(F.unix_micros("loaded_at").alias("t"))
+        found = secs.approxQuantile("t", [i / n_batches for i in range(1, n_batches)], 0.001)
+        cuts, run = sorted(set(int(c) for c in found)), run + 1
+        runs.commit(spark.createDataFrame([(cuts,)], _RUN_SCHEMA), run)
+        store = RegistryStore(spark, f"{root}/run-{run}")
     at = lambda micros: F.timestamp_micros(F.lit(micros))
-    since = store.state.current().agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-    if since is not None:
-        raw = raw.filter(F.col("loaded_at") > at(since))
-        if raw.isEmpty():
-            return store.target.current()
-    secs = raw.select(F.unix_micros("loaded_at").alias("t"))
-    cuts = secs.approxQuantile("t", [i / n_batches for i in range(1, n_batches)], 0.001)
-    bounds = [None, *sorted(set(int(c) for c in cuts)), None]
+    bounds = [None, *cuts, None]
     for i in range(len(bounds) - 1):
         lo, hi = bounds[i], bounds[i + 1]
         cond = F.lit(True)
@@ -84,6 +89,7 @@ def registry_upsert_batches(spark: SparkSession, raw: DataFrame, root: str, n_ba
             cond = cond & (F.col("loaded_at") > at(lo))
         if hi is not None:
             cond = cond & (F.col("loaded_at") <= at(hi))
-        store.merge(raw.filter(cond), done + i + 1)
+        if lo is None:
+            cond = cond | F.col("loaded_at").isNull()
+        store.merge(raw.filter(cond), i + 1)
     return store.target.current()
-

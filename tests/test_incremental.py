@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from regcoda.operators import registry as reg
@@ -34,6 +35,38 @@ def test_registry_upsert_query(spark):
     assert spark_rows(got, reg.CLEAN_COLUMNS) == spark_rows(statistics.clean(spark, base), reg.CLEAN_COLUMNS)
 
 
+def test_upsert_of_a_rebuilt_table_with_late_and_undated_rows(spark, tmp_path):
+    base, path = str(tmp_path), f"{tmp_path}/registry_vars.parquet"
+    raw = read_table(spark, data("odd"), "registry_vars")
+    undated = raw.filter("var_id % 7 = 0").withColumn("loaded_at", F.lit(None).cast("timestamp")).withColumn("var_id", -F.col("var_id") - 1)
+    for rows in (raw.filter("var_id % 2 = 0"), raw.filter("var_id % 3 > 0").unionByName(undated)):
+        rows.write.mode("overwrite").parquet(path)
+        want = spark_rows(statistics.clean(spark, base), reg.CLEAN_COLUMNS)
+        for _ in range(2):
+            assert spark_rows(incremental.registry_upsert(spark, base), reg.CLEAN_COLUMNS) == want
+
+
+def test_a_stopped_upsert_goes_on_and_a_finished_one_merges_again(spark, tmp_path, monkeypatch):
+    raw = read_table(spark, data("odd"), "registry_vars")
+    merge, merged = jobs.RegistryStore.merge, []
+
+    def stopping(store, batch, version):
+        if version == 3 and len(merged) == 2:
+            raise InterruptedError
+        done = merge(store, batch, version)
+        merged.extend([version] if done else [])
+        return done
+
+    monkeypatch.setattr(jobs.RegistryStore, "merge", stopping)
+    with pytest.raises(InterruptedError):
+        jobs.registry_upsert_batches(spark, raw, str(tmp_path))
+    merged.append("stop")
+    want = spark_rows(reg.registry_clean(raw), reg.CLEAN_COLUMNS)
+    for _ in range(2):
+        assert spark_rows(jobs.registry_upsert_batches(spark, raw, str(tmp_path)), reg.CLEAN_COLUMNS) == want
+    assert merged == [1, 2, "stop", 3, 4, 1, 2, 3, 4]
+
+
 def test_stream_counts_equal_batch_counts(spark):
     base = data("odd")
     got = incremental.registry_stream_access_counts(spark, base)
