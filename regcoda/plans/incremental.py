@@ -23,11 +23,11 @@ def registry_upsert(spark: SparkSession, base: str, n_batches: int = 4) -> DataF
 
 def registry_stream_access_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stream the registry file(s) of the data folder and return the final per-document access counts."""
-    root = run_dir(spark, "registry_stream", base)
+    root = _state_dir(spark, "registry_stream", base, "registry_vars")
     return stateful.registry_stream_access_counts_job(spark, base, root, file_glob="registry_vars.parquet")
 
 
 def traffic_stream_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Stream the traffic filing file(s) of the data folder and return the final monthly totals."""
-    root = run_dir(spark, "traffic_stream", base)
+    root = _state_dir(spark, "traffic_stream", base, "traffic_segments")
     return stateful.traffic_stream_monthly_job(spark, base, root, file_glob="traffic_segments.parquet")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +83,24 @@ def test_traffic_stream_equals_monthly(spark):
     want = traffic.monthly_load_factor(spark, base)
     cols = ["carrier_code", "year", "month", "passengers", "seats", "lf"]
     assert spark_rows(got, cols) == spark_rows(want, cols)
+
+
+def _stream_equals_batch(spark, base, table):
+    if table == "registry_vars":
+        cols = ["source_document", "access", "n"]
+        got = incremental.registry_stream_access_counts(spark, base)
+        want = statistics.clean(spark, base).groupBy("source_document", "access").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        cols = ["carrier_code", "year", "month", "passengers", "seats", "lf"]
+        got, want = incremental.traffic_stream_monthly(spark, base), traffic.monthly_load_factor(spark, base)
+    rows = spark_rows(want, cols)
+    return len(rows) > 0 and spark_rows(got, cols) == rows
+
+
+@pytest.mark.parametrize("table, key", [("registry_vars", "var_id"), ("traffic_segments", "record_id")])
+def test_streams_read_a_rewritten_file_anew(spark, tmp_path, table, key):
+    raw = read_table(spark, data("odd"), table)
+    for i, rows in enumerate((raw.filter(F.col(key) % 2 == 0), raw.filter(F.col(key) % 3 > 0))):
+        rows.coalesce(1).write.parquet(f"{tmp_path}/staged-{i}")
+        shutil.copy(next(Path(tmp_path, f"staged-{i}").glob("*.parquet")), tmp_path / f"{table}.parquet")
+        assert _stream_equals_batch(spark, str(tmp_path), table)
