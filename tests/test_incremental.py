@@ -104,3 +104,10 @@ def test_streams_read_a_rewritten_file_anew(spark, tmp_path, table, key):
         rows.coalesce(1).write.parquet(f"{tmp_path}/staged-{i}")
         shutil.copy(next(Path(tmp_path, f"staged-{i}").glob("*.parquet")), tmp_path / f"{table}.parquet")
         assert _stream_equals_batch(spark, str(tmp_path), table)
+
+
+@pytest.mark.parametrize("table", ["registry_vars", "traffic_segments"])
+def test_streams_read_a_table_of_several_part_files(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr(incremental, "FILES_PER_BATCH", 2)
+    read_table(spark, data("odd"), table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert _stream_equals_batch(spark, str(tmp_path), table)
