@@ -1,6 +1,7 @@
 """Nearest neighbours against all inner products."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from regcoda.llm.neighbours import nearest
@@ -39,11 +40,13 @@ def test_few_vectors_are_ranked_exactly(spark):
     assert nearest(spark.createDataFrame([], SCHEMA), F.lit(True), 20).count() == 0
 
 
-def test_recall_on_many_vectors(spark):
+# Larger tables are searched with fewer buckets a query, down to the default at 20,000 vectors.
+@pytest.mark.parametrize("n", [8_000, 20_000])
+def test_recall_on_many_vectors(spark, n):
     rng = np.random.default_rng(14)
-    x = rng.normal(size=(8000, 64)) + 0.7 * rng.normal(size=(40, 64))[rng.integers(40, size=8000)]
+    x = rng.normal(size=(n, 64)) + 0.7 * rng.normal(size=(40, 64))[rng.integers(40, size=n)]
     x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
-    got = found(nearest(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], SCHEMA), F.col("vec_id") % 100 == 0, 20))
+    got = found(nearest(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], SCHEMA), F.col("vec_id") % (n // 80) == 0, 20))
     wide = x.astype(np.float64)
-    hits = [len({i for i, _ in got[q]} & {i for i, _ in best(np.arange(8000), wide, q, 20)}) for q in range(0, 8000, 100)]
+    hits = [len({i for i, _ in got[q]} & {i for i, _ in best(np.arange(n), wide, q, 20)}) for q in range(0, n, n // 80)]
     assert sum(hits) >= 0.9 * 20 * 80
