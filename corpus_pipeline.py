@@ -20,7 +20,8 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and texts without a letter."""
     # In a struct, columns called like the new ones keep their values.
     packed = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
-    found = language.identify(packed, language.learn_profiles(docs))
+    # Without labels to learn from, any text with a letter fits an empty profile.
+    found = language.identify(packed, language.learn_profiles(docs) or {"any": []})
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("text", "row.*").select(*docs.columns)
 
 

@@ -42,3 +42,10 @@ def test_clashing_columns_and_repeated_ids(spark):
         docs = stage(spark, docs, "")
         assert {r.lang_pred for r in docs.collect()} == {"mine"}
         assert sorted(r.doc_id for r in docs.collect()) == [0, 0, 1, 2], name
+
+
+def test_unlabelled_documents_stay(spark):
+    # Made-up rows without any language label.
+    texts = ["alpha beta gamma", "\u00e9", "12 34 !", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.language_id(spark, docs, "").collect()) == [0, 1]
