@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -22,6 +24,8 @@ from regcoda.llm.common import add_columns, map_slices, table, texts
 
 #: How a byte-level tokenizer parts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space that is encoded apart: the pattern gives up on those of about a million characters.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 #: Chunks have 2 ** CHUNK_BITS bytes on average.
 CHUNK_BITS = 10
 
@@ -42,6 +46,7 @@ class ByteBpe:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         byte = _byte_of()
         ranks = {bytes(byte[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in special}
+        self._ranks, self._special = ranks, tuple(special)
         self._bpe = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._bytes = {i: b for b, i in ranks.items()} | {i: s.encode() for s, i in special.items()}
         self.size = size = max(self._bytes) + 1
@@ -52,9 +57,22 @@ class ByteBpe:
             self._closes[i] = 33 <= b[-1] <= 126
         self._seen: dict[bytes, list[int]] = {}
 
+    @cached_property
+    def _unparted(self) -> tiktoken.Encoding:
+        """The same merges over a text that isn't parted first."""
+        return tiktoken.Encoding("unparted", pat_str=r"(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+
     def plain(self, text: str) -> list[int]:
         """Ids of a text encoded in one go; special tokens in it keep their ids."""
-        return self._bpe.encode(text, allowed_special="all")
+        ids, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last white-space character before a word belongs to what follows.
+            whole = run.end() == len(text) or text.startswith(self._special, run.end())
+            end = run.end() if whole else run.end() - 1
+            ids += self._bpe.encode(text[done:run.start()], allowed_special="all")
+            ids += self._unparted.encode_ordinary(text[run.start():end])
+            done = end
+        return ids + self._bpe.encode(text[done:], allowed_special="all")
 
     def decode(self, ids: list[int]) -> str:
         """Text of the ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""

@@ -31,6 +31,20 @@ def test_joins_are_exact_wherever_chunks_are_cut(library):
             assert bpe.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", "\r\n", "\u3000", "\x1c"])
+def test_long_white_space(library, space):
+    bpe, run = ByteBpe(vocabulary_text(PATH)), space * 2_000_000
+    for text in (run, "a " + run + "word", run + "\u00a0<|endoftext|>" + space * 1500 + "!" + space * 999 + "é"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert bpe.encode(text) == ids and bpe.plain(text) == ids
+
+
+def test_long_words(library):
+    bpe = ByteBpe(vocabulary_text(PATH))
+    for text in ("a" * 1_500_000, "7" * 1_500_000, "!" * 1_500_000 + " x"):
+        assert bpe.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip_of_documents(spark, library):
     texts = ODD + [prose(random.Random(7), 2000)] * 2
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
