@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regcoda.functions.cols import norm_upper
-from regcoda.operators.ranking import ordered_position
 
 FILING_KEY = ["year", "month", "carrier_code", "origin", "destination", "service_class"]
 CLEAN_COLUMNS = [
@@ -175,51 +174,3 @@ def busiest_carriers(clean: DataFrame, year: int, k: int = 2) -> list[str]:
         .orderBy(F.desc("p"), "carrier_code").limit(k).collect()
     )
     return [r[0] for r in rows]
-
-
-def eu_delay_amount(distance_km: str = "distance_km") -> F.Column:
-    """Compensation per passenger for a long delay by flight distance: 250 up to 1,500 km,
-    400 up to 3,500 km, 600 beyond."""
-    d = F.col(distance_km)
-    return F.when(d <= 1500, 250.0).when(d <= 3500, 400.0).otherwise(600.0)
-
-
-def declared_kpis(clean: DataFrame, share_at_risk: float = 0.05) -> DataFrame:
-    """Per (carrier_code, year): unit ratios, load factor, route Gini, proration share and delay exposure.
-
-    Long form (carrier_code, year, kpi, value).  Route-level aggregates are
-    computed first; the Gini needs each route's rank within its carrier-year.
-    """
-    by_cy = clean.groupBy("carrier_code", "year").agg(
-        F.sum("passengers").alias("pax"), F.sum("seats").alias("seats"), F.sum("departures").alias("deps"),
-        F.sum(F.col("passengers") * F.col("distance_km")).alias("rpk"),
-        F.sum(F.col("seats") * F.col("distance_km")).alias("ask"),
-        F.sum(F.col("passengers") * F.lit(share_at_risk) * eu_delay_amount()).alias("delay_exposure"),
-    )
-    routes = clean.groupBy("carrier_code", "year", "origin", "destination").agg(
-        F.sum("passengers").alias("x"), F.max("distance_km").alias("d"))
-    # Routes of one carrier-year can be many (one carrier files a large share of all rows), so the
-    # rank inside each carrier-year comes from a distributed ordering, not a window per group.
-    ranked = ordered_position(routes, [F.asc("x"), F.asc("origin"), F.asc("destination")], "i",
-                              ["carrier_code", "year"])
-    gini = ranked.groupBy("carrier_code", "year").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(F.col("i") * F.col("x")).alias("six"),
-        F.max("d").alias("dmax"), F.sum("d").alias("dsum"),
-    ).select(
-        "carrier_code", "year",
-        F.when(F.col("sx") > 0, 2.0 * F.col("six") / (F.col("n") * F.col("sx")) - (F.col("n") + 1.0) / F.col("n"))
-        .alias("route_gini"),
-        F.when(F.col("dsum") > 0, F.col("dmax") / F.col("dsum")).alias("max_proration_share"),
-    )
-    wide = by_cy.join(gini, ["carrier_code", "year"], "left").select(
-        "carrier_code", "year",
-        F.when(F.col("deps") > 0, F.col("pax") / F.col("deps")).alias("pax_per_departure"),
-        F.when(F.col("deps") > 0, F.col("seats") / F.col("deps")).alias("seats_per_departure"),
-        F.when(F.col("ask") > 0, F.col("rpk") / F.col("ask")).alias("load_factor"),
-        F.when(F.col("pax") > 0, F.col("rpk") / F.col("pax")).alias("km_per_passenger"),
-        "route_gini", "max_proration_share",
-        F.col("delay_exposure").cast("double").alias("delay_exposure"),
-    )
-    kpis = ["pax_per_departure", "seats_per_departure", "load_factor", "km_per_passenger", "route_gini",
-            "max_proration_share", "delay_exposure"]
-    return wide.unpivot(["carrier_code", "year"], kpis, "kpi", "value")

@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from regcoda.operators import economics as ec
+from regcoda.operators.traffic import traffic_clean
 from regcoda.plans.statistics import manifest
-from regcoda.plans.traffic import declared_kpi_ratios
 from regcoda.session import run_dir, write_table
 from regcoda.sources import read_table
 
@@ -51,6 +51,20 @@ def account_ratios(spark: SparkSession, base: str) -> DataFrame:
     return ec.account_ratios(read_table(spark, base, "account_entries"))
 
 
+def rulebook_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return ec.rulebook_comparison(ec.latest_reports(read_table(spark, base, "flight_reports")))
+
+
+def _declared_kpis(spark: SparkSession, base: str, flights: DataFrame) -> DataFrame:
+    filings = traffic_clean(read_table(spark, base, "traffic_segments"))[0]
+    return ec.declared_kpis(read_table(spark, base, "account_entries"), filings, read_table(spark, base, "tickets"), flights)
+
+
+def declared_kpi_ratios(spark: SparkSession, base: str) -> DataFrame:
+    """Charges, yield, unit revenue and cost, break-even load factor and the other ratio KPIs per party and year."""
+    return _declared_kpis(spark, base, ec.latest_reports(read_table(spark, base, "flight_reports")))
+
+
 def economics_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write every economics table and the ticket quarantine; returns the manifest."""
     tickets = read_table(spark, base, "tickets")
@@ -58,7 +72,7 @@ def economics_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     flights = write_table(ec.latest_reports(read_table(spark, base, "flight_reports")), f"{out_dir}/_latest_reports")
     shares = ec.proration_shares(tickets)
     tables = {
-        "declared_kpi_ratios": declared_kpi_ratios(spark, base),
+        "declared_kpi_ratios": _declared_kpis(spark, base, flights),
         "fare_dispersion": ec.fare_dispersion(tickets),
         "proration_shares": shares.select(*SHARE_COLUMNS),
         "interline_balances": ec.interline_balances(shares),

@@ -101,8 +101,3 @@ def traffic_states_job(spark: SparkSession, base: str, out_dir: str, carrier_a:
 
 def traffic_states_run(spark: SparkSession, base: str) -> DataFrame:
     return traffic_states_job(spark, base, run_dir(spark, "traffic_states", base))
-
-
-def declared_kpi_ratios(spark: SparkSession, base: str) -> DataFrame:
-    """Traffic KPIs of the kinds the feature register declares as ratio formulas, per carrier and year."""
-    return tr.declared_kpis(_clean(spark, base))
