@@ -11,6 +11,8 @@ lineage and plans stay short.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -289,3 +291,47 @@ def rank_rows(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     Used on per-vertex or per-category results; the window has no partition key.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+# ---------------------------------------------------------------------------
+# Feedback groups
+
+
+def _least_reaching(edges: DataFrame) -> DataFrame:
+    """v, f and b: the smallest vertex that reaches ``v`` and the smallest that ``v`` reaches, itself included."""
+    both = edges.select("s", "t", F.lit(True).alias("along")).unionByName(edges.select(F.col("t").alias("s"), F.col("s").alias("t"), F.lit(False).alias("along")))
+    both = cut_lineage(both)
+    labels = cut_lineage(both.select(F.col("s").alias("v")).distinct().select("v", F.col("v").alias("f"), F.col("v").alias("b"), F.lit(True).alias("new")))
+    while not labels.where("new").isEmpty():
+        # Only vertices whose labels have changed tell their neighbours.
+        told = both.join(labels.where("new"), F.col("s") == F.col("v")).groupBy(F.col("t").alias("v")).agg(
+            F.min(F.when(F.col("along"), F.col("f"))).alias("to_f"), F.min(F.when(~F.col("along"), F.col("b"))).alias("to_b"))
+        labels = cut_lineage(labels.join(told, "v", "left").select(
+            "v", F.least("f", "to_f").alias("f"), F.least("b", "to_b").alias("b"),
+            (F.coalesce(F.col("to_f") < F.col("f"), F.lit(False)) | F.coalesce(F.col("to_b") < F.col("b"), F.lit(False))).alias("new")))
+    return labels.drop("new")
+
+
+def feedback_groups(edges: DataFrame) -> DataFrame:
+    """agent_id, group_id, n_agents and n_edges of the groups whose members all reach each other along the edges.
+
+    Each round labels every vertex with the smallest one that reaches it and the
+    smallest one that it reaches.  Where both are the same, they name the
+    vertex's group.  Edges inside a group keep both labels at both ends, so all
+    other edges are dropped, and the next round settles the rest.
+    """
+    rest = edges.select(F.col("source_id").alias("s"), F.col("target_id").alias("t")).where("s <> t").distinct()
+    found = []
+    while not rest.isEmpty():
+        labels = _least_reaching(rest)
+        found.append(labels.where("f = b").select(F.col("v").alias("agent_id"), F.col("f").alias("group_id")))
+        start, end = [labels.select(F.col("v").alias(c), F.col("f").alias(f"f_{c}"), F.col("b").alias(f"b_{c}")) for c in "st"]
+        rest = cut_lineage(rest.join(start, "s").join(end, "t").where("f_s = f_t and b_s = b_t and f_s <> b_s").select("s", "t"))
+    if not found:
+        return edges.limit(0).select(F.col("source_id").alias("agent_id"), *[F.lit(0).cast("long").alias(c) for c in ("group_id", "n_agents", "n_edges")])
+    members = cut_lineage(reduce(DataFrame.unionByName, found))
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_agents")).where("n_agents > 1")
+    own = lambda end: members.select(F.col("agent_id").alias(end), F.col("group_id").alias(f"{end}_group"))
+    inside = edges.select("source_id", "target_id").join(own("source_id"), "source_id").join(own("target_id"), "target_id").where(
+        "source_id_group = target_id_group").groupBy(F.col("source_id_group").alias("group_id")).agg(F.count(F.lit(1)).alias("n_edges"))
+    return members.join(sizes.join(inside, "group_id"), "group_id").select("agent_id", "group_id", "n_agents", "n_edges")

@@ -15,6 +15,7 @@ from regcoda.functions.cols import (
     first_match,
     flag_prefix,
     is_observable,
+    norm_upper,
     observable_text,
     pct,
     primary_raw,
@@ -225,3 +226,23 @@ def register_report(labelled: DataFrame) -> DataFrame:
         F.regexp_extract("formula", r"^([^\r\n]*)", 1).alias("first_line"),
         F.coalesce(F.size(parts), F.lit(0)).cast("int").alias("n_inputs"),
     )
+
+
+def node_instances(records: DataFrame) -> DataFrame:
+    """agent_id, carrier_code, n_records and one text column per attribute name that the records hold.
+
+    Names are trimmed and lower-cased; one that is called like a column of the
+    result gets ``_attribute`` added.  Of several values of a name, the one of
+    the latest record counts (ties: the greater instance_id), and in a record
+    the last one.  Null values never replace others.  Agents without any
+    attribute keep their row.
+    """
+    keys = ["agent_id", "carrier_code"]
+    rows = records.select("instance_id", "agent_id", norm_upper("carrier_code").alias("carrier_code"), "recorded_at", "attributes")
+    seen = rows.groupBy(*keys).agg(F.countDistinct("instance_id").alias("n_records"))
+    name = F.lower(F.trim("col.name"))
+    name = F.when(name.isin(seen.columns), F.concat(name, F.lit("_attribute"))).otherwise(name)
+    values = rows.select("*", F.posexplode("attributes")).select(*keys, name.alias("name"), F.struct("recorded_at", "instance_id", "pos", "col.value").alias("v"))
+    latest = values.where("name <> '' and v.value is not null").groupBy(*keys, "name").agg(F.max("v").alias("v"))
+    wide = latest.groupBy(*keys).pivot("name").agg(F.first("v.value"))
+    return seen.join(wide, keys, "left")

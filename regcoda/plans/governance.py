@@ -326,25 +326,10 @@ def value_exchange_rank(spark: SparkSession, base: str) -> DataFrame:
 
 
 def node_instances(spark: SparkSession, base: str) -> DataFrame:
-    """One row per (agent, actor-type instance) with the union of attribute names as text columns.
+    """What is known of every agent at every carrier, with a text column per attribute name found in the records."""
+    return scoring.node_instances(read_table(spark, base, "agent_instances"))
 
-    Each instance carries only the attributes it has (null values are dropped
-    from its record); the wide table has a column per attribute name seen in
-    any record, null where a record lacks it.
-    """
-    agents = read_table(spark, base, "agents")
-    inst = agents.select(
-        "agent_id", "agent_name", "function", "primary_valuation", "description",
-        F.size("actor_types").alias("n_actor_types"),
-        F.explode_outer("actor_types").alias("instance"),
-    ).withColumn("instance", F.coalesce("instance", F.lit("unassigned")))
-    attrs = ["agent_name", "function", "primary_valuation", "n_actor_types", "primary_label"]
-    rec = inst.withColumn("primary_label", F.trim(F.substring_index("primary_valuation", "/", 1))).select(
-        "agent_id", "instance",
-        F.map_filter(
-            F.create_map(*[x for a in attrs for x in (F.lit(a), F.col(a).cast("string"))]),
-            lambda k, v: v.isNotNull() & (v != ""),
-        ).alias("attrs"),
-    )
-    kv = rec.select("agent_id", "instance", F.explode("attrs").alias("key", "value"))
-    return kv.groupBy("agent_id", "instance").pivot("key").agg(F.first("value"))
+
+def feedback_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of agents whose actions all come back to them through the interaction graph."""
+    return graph.feedback_groups(_graph(spark, base)[1])

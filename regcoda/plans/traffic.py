@@ -5,15 +5,19 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regcoda.operators import traffic as tr
 from regcoda.plans.statistics import manifest
 from regcoda.session import run_dir, write_table
-from regcoda.sources import read_table
+from regcoda.sources import SCHEMAS, read_table
+from regcoda.sources.csv_files import read_csv, realigned, shifts
 
 log = logging.getLogger(__name__)
 
 DEFAULT_YEAR = 2023
+#: Characters in most codes of the columns that filings may hold under the wrong header.
+CODE_SIZES = {"carrier_code": 2, "origin": 3, "destination": 3}
 
 
 def traffic_clean_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
@@ -101,3 +105,20 @@ def traffic_states_job(spark: SparkSession, base: str, out_dir: str, carrier_a:
 
 def traffic_states_run(spark: SparkSession, base: str) -> DataFrame:
     return traffic_states_job(spark, base, run_dir(spark, "traffic_states", base))
+
+
+def load_filings(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load filings from CSV files, whose carrier and airport codes may stand under each other's header.
+
+    Each file is judged by its own values.  Writes ``files`` (rows, shift and
+    whether the file was repaired) and ``quarantine`` (records that don't fit
+    the declared columns) to ``out_dir``, and returns all other rows.
+    """
+    # Written once with every column, so that each record is parsed whole and a single time.
+    loaded = write_table(read_csv(spark, csv_dir, SCHEMAS["traffic_segments"], "file"), f"{out_dir}/loaded")
+    unfit = write_table(loaded.where("unfit_record is not null").select("file", "unfit_record"), f"{out_dir}/quarantine")
+    fit = loaded.where("unfit_record is null").drop("unfit_record")
+    files = write_table(shifts(fit, "file", CODE_SIZES).withColumn("repaired", F.col("shift") > 0), f"{out_dir}/files")
+    log.info("filings: %d of %d files repaired, %d records quarantined", files.where("repaired").count(), files.count(), unfit.count())
+    # One row per file.
+    return realigned(fit.join(files.select("file", "shift"), "file"), list(CODE_SIZES)).drop("file", "shift")

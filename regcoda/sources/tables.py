@@ -71,6 +71,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("jurisdiction", _S), ("distance_km", _L), ("passengers", _L), ("target_start_at", _TS),
         ("off_block_at", _TS), ("due_at", _TS), ("arrived_at", _TS), ("reported_at", _TS),
     ),
+    "agent_instances": _struct(
+        ("instance_id", _L), ("agent_id", _L), ("carrier_code", _S),
+        ("attributes", T.ArrayType(_struct(("name", _S), ("value", _S)))), ("recorded_at", _TS),
+    ),
 }
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
+from regcoda.operators import scoring
 from regcoda.plans import governance
-from regcoda.sources import read_table
+from regcoda.sources import SCHEMAS, read_table
 from tests.conftest import data
 
 
@@ -29,15 +31,27 @@ def test_value_exchange_rank_levels_and_ranks(spark):
         assert r.rank == 1 + sum(n for lvl, n in levels.items() if lvl > r.risk_level)
 
 
-def test_node_instances_one_row_per_agent_instance(spark):
+def test_node_instances_merge_records(spark):
+    # Made-up records: a name twice in one record, null values, later records, a name called like a column.
+    at = lambda day: dt.datetime(2024, 1, day)
+    rows = [(1, 7, "AB", [("fuel", "a"), ("fuel", "b"), ("seat", "1"), ("seat", None)], at(1)), (2, 7, "ab ", [("seat", "2"), ("Fuel ", None), ("", "x"), (None, "y")], at(2)),
+            (4, 7, "AB", [("tax", "later")], at(2)), (3, 7, "AB", [("tax", "earlier"), ("agent_id", "own")], at(2)), (3, 7, "AB", [("tax", "earlier")], at(2)),
+            (5, 7, "CD", [], at(1)), (6, 8, "CD", None, at(1))]
+    got = scoring.node_instances(spark.createDataFrame(rows, SCHEMAS["agent_instances"]))
+    assert got.columns == ["agent_id", "carrier_code", "n_records", "agent_id_attribute", "fuel", "seat", "tax"]
+    assert sorted(map(tuple, got.collect())) == [(7, "AB", 4, "own", "b", "2", "later"), (7, "CD", 1, None, None, None, None), (8, "CD", 1, None, None, None, None)]
+
+
+def test_node_instances_of_a_whole_table(spark):
     base = data("odd")
-    out = governance.node_instances(spark, base)
-    rows = out.collect()
-    agents = read_table(spark, base, "agents").collect()
-    want = {(a.agent_id, t) for a in agents for t in (a.actor_types or ["unassigned"])}
-    assert {(r.agent_id, r.instance) for r in rows} == want
-    assert len(rows) == len(want)
-    by_id = {a.agent_id: a for a in agents}
-    for r in rows:
-        assert r.agent_name == by_id[r.agent_id].agent_name
-        assert r.function == by_id[r.agent_id].function
+    latest, records = {}, {}
+    for r in read_table(spark, base, "agent_instances").collect():
+        key = (r.agent_id, r.carrier_code.strip().upper())
+        records.setdefault(key, set()).add(r.instance_id)
+        for i, a in enumerate(r.attributes or []):
+            if a and a.name and a.value is not None:
+                place = (*key, a.name.strip().lower())
+                latest[place] = max(latest.get(place, (dt.datetime.min,)), (r.recorded_at, r.instance_id, i, a.value))
+    rows = [r.asDict() for r in governance.node_instances(spark, base).collect()]
+    assert {(r["agent_id"], r["carrier_code"]): r["n_records"] for r in rows} == {k: len(v) for k, v in records.items()}
+    assert {(r["agent_id"], r["carrier_code"], n): v for r in rows for n, v in list(r.items())[3:] if v is not None} == {k: v[3] for k, v in latest.items()}

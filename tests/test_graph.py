@@ -179,3 +179,23 @@ def test_exact_quantiles(spark):
         assert got[g] == pytest.approx(want[g])
     one = exact_quantiles(df.filter(F.col("g") == "c"), [], "v", probs).first()
     assert [one["q0"], one["q1"], one["q2"]] == pytest.approx(want["c"])
+
+
+def test_feedback_groups_on_random_graphs(spark):
+    schema = "source_id long, target_id long"
+    for seed, (n, m) in enumerate([(12, 14), (30, 45), (40, 90), (25, 24)]):
+        rng = random.Random(seed)
+        # The last graph is one long ring with a tail.
+        pairs = {(rng.randrange(n), rng.randrange(n)) for _ in range(m)} if seed < 3 else {(i, (i + 1) % 20) for i in range(20)} | {(19, 21), (21, 22)}
+        pairs = {(a, b) for a, b in pairs if a != b}
+        reach = {v: {v} for v in range(n)}
+        for _ in range(n):
+            for a, b in pairs:
+                reach[a] |= reach[b]
+        groups = {v: {w for w in reach[v] if v in reach[w]} for v in range(n)}
+        want = {(v, min(g), len(g), sum(a in g and b in g for a, b in pairs)) for v, g in groups.items() if len(g) > 1}
+        for edges in (pairs, {(b, a) for a, b in pairs}):
+            got = graph.feedback_groups(spark.createDataFrame(sorted(edges), schema))
+            assert {tuple(r) for r in got.collect()} == want
+    assert graph.feedback_groups(spark.createDataFrame([(1, 2), (2, 3)], schema)).count() == 0
+    assert graph.feedback_groups(spark.createDataFrame([], schema)).count() == 0
