@@ -90,12 +90,16 @@ def interline_balances(shares: DataFrame) -> DataFrame:
         owed(F.col("carrier_b")).alias("b_owes_a")).withColumn("net", F.col("a_owes_b") - F.col("b_owes_a"))
 
 
-def latest_reports(reports: DataFrame) -> DataFrame:
-    """The report that counts for each flight: the latest, ties to the greater report_id; codes trimmed and upper-cased."""
+def report_version() -> Column:
+    """What is kept of a flight report, in the order that tells which one counts; codes trimmed and upper-cased."""
     codes = ["carrier_code", "origin", "jurisdiction"]
     kept = ["distance_km", "passengers", "target_start_at", "off_block_at", "due_at", "arrived_at"]
-    version = F.struct("reported_at", "report_id", *[norm_upper(c).alias(c) for c in codes], *kept)
-    return reports.groupBy("flight_id").agg(F.max(version).alias("r")).select("flight_id", "r.*")
+    return F.struct("reported_at", "report_id", *[norm_upper(c).alias(c) for c in codes], *kept)
+
+
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """The report that counts for each flight: the latest, ties to the greater report_id."""
+    return reports.groupBy("flight_id").agg(F.max(report_version()).alias("r")).select("flight_id", "r.*")
 
 
 def _delays(latest: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Incremental and streaming jobs over the raw registry and traffic filings."""
+"""Incremental and streaming jobs over the raw registry, traffic filings and flight reports."""
 
 from __future__ import annotations
 
@@ -45,3 +45,10 @@ def traffic_stream_monthly(spark: SparkSession, base: str) -> DataFrame:
     root = _state_dir(spark, "traffic_stream", base, "traffic_segments")
     return stateful.traffic_stream_monthly_job(
         spark, root=root, **_stream_source(spark, base, "traffic_segments"))
+
+
+def delay_liability_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the flight reports of the data folder and return each carrier's final monthly delay liability."""
+    root = _state_dir(spark, "delay_stream", base, "flight_reports")
+    return stateful.delay_liability_stream_job(
+        spark, root=root, **_stream_source(spark, base, "flight_reports"))

@@ -1,258 +1,108 @@
-"""Streaming jobs whose per-key state lives in Spark's state store.
-
-Both streams keep, per key, "the winning version so far" with
-``applyInPandasWithState`` and emit only *changes*: when a new version wins,
-the job retracts the old version's contribution and adds the new one.  A
-``foreachBatch`` sink folds those signed deltas into a small result table
-(one row per document and status, or per carrier and month), committed as
-one version per micro-batch.
-
-Work per micro-batch is proportional to the batch, not to the state: the
-state store (checkpointed with the query, RocksDB-backed when the session
-selects that provider) holds one small row per key, and nothing is rewritten
-for keys the batch does not touch.  Exactly-once: a micro-batch that is
-replayed after a stop carries the same batch id and, because the state store
-is restored to the previous version, the same deltas; the sink skips a
-version that is already committed.
+"""Streaming jobs that keep totals over the latest version of every key.
+
+Rows of a key replace each other: a re-coded variable, a corrected filing, a
+revised flight report.  Each micro-batch finds the greatest version of its keys
+and compares it with the winners that earlier batches have written.  Where a new
+version wins, the old one's share is taken out of the totals and the new one's
+is added, however late it arrives.
+
+A batch writes its winners first, in a folder named after its id, and then the
+totals as a new version.  A batch that runs again after a stop replaces its own
+folder, looks at earlier ones only, and skips totals that are committed, so
+nothing is lost or counted twice.  All of this is joins and aggregates over the
+batch and the written winners; the stream itself keeps no state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from regcoda.functions.cols import norm_upper
+from regcoda.operators import economics as ec
 from regcoda.operators import traffic as tr
 from regcoda.sources.tables import SCHEMAS
 from regcoda.streaming.versioned import VersionedTable
 
+MONTHLY_COLUMNS = ["carrier_code", "year", "month", "passengers", "seats", "lf"]
 
-def _version_helpers():
-    """Helpers used inside the per-key state functions.
-
-    They are built inside a function so that the state functions, which
-    close over them, are shipped to the Python workers by value and need
-    no import of this package on the executors.
-    """
-    import pandas as pd
-
-    def present(v) -> bool:
-        if v is None:
-            return False
-        try:
-            return not pd.isna(v)
-        except (TypeError, ValueError):
-            return True
-
-    def order_key(values) -> tuple:
-        """Ascending sort key matching Spark's struct order with nulls lowest."""
-        return tuple((1, v) if present(v) else (0, 0) for v in values)
-
-    def as_int(v):
-        return int(v) if present(v) else None
-
-    def as_str(v):
-        return str(v) if present(v) else None
-
-    return order_key, as_int, as_str
-
-
-def _run_stream(deltas: DataFrame, apply, checkpoint: str, trigger_once: bool = True):
-    writer = deltas.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    q = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
-    q.awaitTermination()
-    return q
-
-
-# ---------------------------------------------------------------------------
-# Registry: per-document counts of variables by current access status
 
-# Version order of a variable (greatest wins): loaded_at, coded_at (null lowest), normalised access,
-# then the raw variable_name and source_document.  Later payload fields only break ties between
-# versions that already agree on everything the counts depend on, so they need no state.
-_REG_STATE = T.StructType([
-    T.StructField("loaded_us", T.LongType()), T.StructField("coded_us", T.LongType()),
-    T.StructField("acc", T.StringType()), T.StructField("variable_name", T.StringType()),
-    T.StructField("source_document", T.StringType()),
-])
-_REG_DELTA = T.StructType([
-    T.StructField("source_document", T.StringType()), T.StructField("access", T.StringType()),
-    T.StructField("d", T.LongType()),
-])
-_COUNTS = T.StructType([
-    T.StructField("source_document", T.StringType()), T.StructField("access", T.StringType()),
-    T.StructField("n", T.LongType()),
-])
-def _registry_winner_fn():
-    """Per-variable state function: keep the winning version, emit the change of its group."""
-    order_key, as_int, as_str = _version_helpers()
-    names = list(_REG_STATE.names)
-    delta_cols = list(_REG_DELTA.names)
-    valid = {"OBSERVED", "PARTIAL", "MNAR"}
+def keep_totals(spark: SparkSession, rows: DataFrame, root: str, keys: list[str], version: Column,
+                totals_of: Callable[[DataFrame], DataFrame], groups: list[str]) -> DataFrame:
+    """Read the stream ``rows`` to its end and return the totals.
 
-    def contribution(version: tuple):
-        """(document, access) a winning version counts under, or None when its access is invalid."""
-        acc, doc = version[2], version[4]
-        if acc not in valid:
-            return None
-        return (doc.strip() if doc is not None else None, acc)
+    ``version`` is a struct whose order tells which row of a key counts.
+    ``totals_of`` takes the keys and the version's fields and returns sums per
+    ``groups``; the first sum counts rows, and a group without any is absent.
+    """
+    versions = rows.select(*keys, version.alias("v"))
+    winners, schema = f"{root}/winners", versions.schema
+    empty = totals_of(spark.createDataFrame([], schema).select(*keys, "v.*"))
+    sums = [c for c in empty.columns if c not in groups]
+    totals = VersionedTable(spark, f"{root}/totals", empty.schema)
 
-    def winner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = state.get if state.exists else None
-        best = old
-        for pdf in batches:
-            for row in pdf[names].itertuples(index=False, name=None):
-                cand = (as_int(row[0]), as_int(row[1]), as_str(row[2]), as_str(row[3]), as_str(row[4]))
-                if best is None or order_key(cand) > order_key(best):
-                    best = cand
-        if best is None or best == old:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id < totals.latest_version():
             return
-        state.update(best)
-        out = []
-        before = contribution(old) if old is not None else None
-        after = contribution(best)
-        if before != after:
-            if before is not None:
-                out.append((*before, -1))
-            if after is not None:
-                out.append((*after, 1))
-        if out:
-            yield pd.DataFrame(out, columns=delta_cols)
-
-    return winner
-
-
-def registry_access_deltas(raw_stream: DataFrame) -> DataFrame:
-    """Signed (source_document, access, d) changes as variables move between groups."""
-    versions = raw_stream.select(
-        "var_id",
-        F.unix_micros("loaded_at").alias("loaded_us"), F.unix_micros("coded_at").alias("coded_us"),
-        norm_upper("data_access").alias("acc"), "variable_name", "source_document",
-    )
-    return versions.groupBy("var_id").applyInPandasWithState(
-        _registry_winner_fn(), _REG_DELTA, _REG_STATE, "update", GroupStateTimeout.NoTimeout)
+        session = batch.sparkSession
+        newest = batch.groupBy(*keys).agg(F.max("v").alias("v"))
+        before = session.createDataFrame([], schema)
+        if batch_id:
+            before = session.read.schema(StructType([*schema, StructField("batch", LongType())])).parquet(winners).where(F.col("batch") < batch_id)
+        same = F.lit(True)
+        for k in keys:
+            same = same & F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}"))
+        known = before.alias("o").join(newest.alias("n"), same, "left_semi").groupBy(*keys).agg(F.max("v").alias("old"))
+        won = newest.alias("n").join(known.alias("o"), same, "left").where("old is null or v > old").select("n.*", "old")
+        won.write.mode("overwrite").parquet(f"{winners}/batch={batch_id}")
+        won = session.read.schema(won.schema).parquet(f"{winners}/batch={batch_id}")
+        added = totals_of(won.select(*keys, "v.*"))
+        removed = totals_of(won.where("old is not null").select(*keys, "old.*")).withColumns({s: -F.col(s) for s in sums})
+        merged = totals.current().unionByName(added).unionByName(removed).groupBy(*groups).agg(*[F.sum(s).alias(s) for s in sums])
+        totals.commit(merged.where(F.col(sums[0]) > 0), batch_id + 1)
+
+    query = versions.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    return totals.current()
+
+
+def _stream(spark: SparkSession, table: str, source_dir: str, file_glob: str, max_files: int) -> DataFrame:
+    return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
+            .option("pathGlobFilter", file_glob).parquet(source_dir))
 
 
 def registry_stream_access_counts_job(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*",
                                       max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream raw registry files and keep per-document access counts current; returns the counts table."""
-    counts = VersionedTable(spark, f"{root}/access_counts", _COUNTS)
+    """Variables per source document and current access status."""
+    def counts(latest: DataFrame) -> DataFrame:
+        return latest.where(F.col("access").isin("OBSERVED", "PARTIAL", "MNAR")).groupBy(
+            F.trim("source_document").alias("source_document"), "access").agg(F.count(F.lit(1)).alias("n"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version <= counts.latest_version():
-            return
-        change = batch.groupBy("source_document", "access").agg(F.sum("d").alias("n"))
-        merged = (
-            counts.current().unionByName(change).groupBy("source_document", "access")
-            .agg(F.sum("n").cast("long").alias("n")).filter(F.col("n") > 0)
-        )
-        counts.commit(merged, version)
-
-    stream = (
-        spark.readStream.schema(SCHEMAS["registry_vars"]).option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob).parquet(source_dir)
-    )
-    _run_stream(registry_access_deltas(stream), apply, f"{root}/_checkpoint")
-    return counts.current()
-
-
-# ---------------------------------------------------------------------------
-# Traffic: monthly carrier totals, corrections replacing earlier filings
-
-_FILING_STATE = T.StructType([
-    T.StructField("filed_us", T.LongType()), T.StructField("record_id", T.LongType()),
-    T.StructField("valid", T.BooleanType()), T.StructField("passengers", T.LongType()),
-    T.StructField("seats", T.LongType()),
-])
-_MONTH_DELTA = T.StructType([
-    T.StructField("carrier_code", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()), T.StructField("d_pax", T.LongType()),
-    T.StructField("d_seats", T.LongType()), T.StructField("d_rows", T.LongType()),
-])
-_TOTALS = T.StructType([
-    T.StructField("carrier_code", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()), T.StructField("passengers", T.LongType()),
-    T.StructField("seats", T.LongType()), T.StructField("n_rows", T.LongType()),
-])
-MONTHLY_COLUMNS = ["carrier_code", "year", "month", "passengers", "seats", "lf"]
-
-
-def _filing_winner_fn():
-    """Per-filing-key state function: keep the latest filing, emit the change of its month's totals."""
-    order_key, as_int, _ = _version_helpers()
-    names = list(_FILING_STATE.names)
-    delta_cols = list(_MONTH_DELTA.names)
-
-    def winner(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = state.get if state.exists else None
-        best = old
-        for pdf in batches:
-            for row in pdf[names].itertuples(index=False, name=None):
-                cand = (as_int(row[0]), as_int(row[1]), bool(row[2]), as_int(row[3]), as_int(row[4]))
-                if best is None or order_key(cand[:2]) > order_key(best[:2]):
-                    best = cand
-        if best is None or best == old:
-            return
-        state.update(best)
-        year, month, carrier = key[0], key[1], key[2]
-        out = []
-        if old is not None and old[2]:
-            out.append((carrier, year, month, -old[3], -old[4], -1))
-        if best[2]:
-            out.append((carrier, year, month, best[3], best[4], 1))
-        if out:
-            yield pd.DataFrame(out, columns=delta_cols)
-
-    return winner
-
-
-def traffic_month_deltas(raw_stream: DataFrame) -> DataFrame:
-    """Signed per-month changes of valid passengers, seats and filings as corrections win."""
-    norm = tr.validity_reason(tr.normalise_filings(raw_stream))
-    filings = norm.select(
-        *tr.FILING_KEY, F.unix_micros("filed_at").alias("filed_us"), "record_id",
-        F.col("reason").isNull().alias("valid"), "passengers", "seats",
-    )
-    return filings.groupBy(*tr.FILING_KEY).applyInPandasWithState(
-        _filing_winner_fn(), _MONTH_DELTA, _FILING_STATE, "update", GroupStateTimeout.NoTimeout)
-
-
-def monthly_from_totals(totals: DataFrame) -> DataFrame:
-    return totals.filter(F.col("n_rows") > 0).select(
-        "carrier_code", "year", "month", "passengers", "seats",
-        F.when(F.col("seats") != 0, F.col("passengers") / F.col("seats")).alias("lf"),
-    )
+    version = F.struct("loaded_at", "coded_at", norm_upper("data_access").alias("access"), "variable_name", "source_document")
+    raw = _stream(spark, "registry_vars", source_dir, file_glob, max_files_per_trigger)
+    return keep_totals(spark, raw, root, ["var_id"], version, counts, ["source_document", "access"])
 
 
 def traffic_stream_monthly_job(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*",
                                max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream filings and upsert monthly carrier totals; returns (carrier, year, month, passengers, seats, lf)."""
-    totals = VersionedTable(spark, f"{root}/monthly", _TOTALS)
+    """Monthly passengers, seats and load factor per carrier, corrections replacing earlier filings."""
+    groups = ["carrier_code", "year", "month"]
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version <= totals.latest_version():
-            return
-        change = batch.groupBy("carrier_code", "year", "month").agg(
-            F.sum("d_pax").alias("passengers"), F.sum("d_seats").alias("seats"), F.sum("d_rows").alias("n_rows"))
-        merged = (
-            totals.current().unionByName(change).groupBy("carrier_code", "year", "month")
-            .agg(F.sum("passengers").alias("passengers"), F.sum("seats").alias("seats"),
-                 F.sum("n_rows").alias("n_rows"))
-            .filter(F.col("n_rows") > 0)
-        )
-        totals.commit(merged, version)
+    def monthly(latest: DataFrame) -> DataFrame:
+        return tr.validity_reason(latest).where("reason is null").groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sum("passengers").alias("passengers"), F.sum("seats").alias("seats"))
 
-    stream = (
-        spark.readStream.schema(SCHEMAS["traffic_segments"]).option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob).parquet(source_dir)
-    )
-    _run_stream(traffic_month_deltas(stream), apply, f"{root}/_checkpoint")
-    return monthly_from_totals(totals.current())
+    version = F.struct("filed_at", "record_id", "departures", "seats", "passengers", "distance_km")
+    raw = tr.normalise_filings(_stream(spark, "traffic_segments", source_dir, file_glob, max_files_per_trigger))
+    totals = keep_totals(spark, raw, root, tr.FILING_KEY, version, monthly, groups)
+    return totals.withColumn("lf", F.when(F.col("seats") != 0, F.col("passengers") / F.col("seats"))).select(*MONTHLY_COLUMNS)
 
+
+def delay_liability_stream_job(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*",
+                               max_files_per_trigger: int = 1) -> DataFrame:
+    """Flights, paid flights and delay liability per carrier, jurisdiction and month, revised reports replacing earlier ones."""
+    raw = _stream(spark, "flight_reports", source_dir, file_glob, max_files_per_trigger)
+    return keep_totals(spark, raw, root, ["flight_id"], ec.report_version(), ec.delay_liability, ["carrier_code", "jurisdiction", "month"])
