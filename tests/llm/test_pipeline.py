@@ -41,7 +41,16 @@ def test_clashing_columns_and_repeated_ids(spark):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "")
         assert {r.lang_pred for r in docs.collect()} == {"mine"}
-        assert sorted(r.doc_id for r in docs.collect()) == [0, 0, 1, 2], name
+        assert sorted(r.doc_id for r in docs.collect()) == ([0, 0, 1, 2] if name == "language_id" else [0, 1, 2]), name
+
+
+def test_one_row_of_each_text_stays(spark):
+    # Made-up rows: repeated in full, ids that occur with several texts, and rows without an id.
+    rows = [(1, "a b"), (2, "a b"), (2, "a b"), (2, "a b"), (3, "c"), (3, "d"), (4, "c"), (None, "e"), (None, "e"), (None, "d"), (5, None), (6, "")]
+    docs = spark.createDataFrame([(*r, None, None, None, None) for r in rows], SCHEMA)
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text or "", r.doc_id or 0) for r in kept.collect()) == [("", 6), ("a b", 2), ("c", 4), ("d", 3), ("e", 0)]
 
 
 def test_unlabelled_documents_stay(spark):
