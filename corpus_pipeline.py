@@ -1,8 +1,7 @@
 """Corpus pipeline: from raw documents to token counts, one written table per stage.
 
-Documents keep all their columns up to the mix, whatever their names.  Rows that
-share a doc_id stay or go together.  Null texts count as empty; the first stage
-drops them.
+Documents keep all their columns up to the mix, whatever their names.  Null texts
+count as empty; the first stage drops them.
 """
 
 from __future__ import annotations
@@ -26,9 +25,16 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each identical text."""
-    dropped = exact_dedup.duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each identical text, also where a row is there several times."""
+    rows = cut_lineage(exact_dedup.duplicate_groups(docs).groupBy("doc_id", "text_sha256", "kept").agg(F.count(F.lit(1)).alias("n")))
+    same = F.sha2(F.coalesce(docs["text"], F.lit("")), 256).eqNullSafe(F.col("text_sha256")) & docs["doc_id"].eqNullSafe(F.col("id"))
+    of = lambda chosen: rows.where(chosen).select(F.col("doc_id").alias("id"), "text_sha256")
+    repeated = of("kept and n > 1")
+    single = docs.join(of("not kept or n > 1"), same, "left_anti")
+    if repeated.isEmpty():
+        return single
+    one = docs.join(repeated, same, "left_semi").select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+    return single.unionByName(one.dropDuplicates(["doc_id", "text"]).select("row.*"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
