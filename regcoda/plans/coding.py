@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regcoda.operators import coding
 from regcoda.plans.statistics import clean, manifest
-from regcoda.session import run_dir, write_table
+from regcoda.session import in_new_run, write_table
 from regcoda.sources import SCHEMAS, read_table
 from regcoda.sources.csv_files import read_csv, write_csv
 
@@ -44,13 +44,13 @@ def coding_quality_job(spark: SparkSession, base: str, out_dir: str) -> DataFram
 
 
 def coding_quality_run(spark: SparkSession, base: str) -> DataFrame:
-    return coding_quality_job(spark, base, run_dir(spark, "coding_quality", base))
+    return in_new_run(spark, "coding_quality", base, lambda out: coding_quality_job(spark, base, out))
 
 
 def variable_agent_map(spark: SparkSession, base: str) -> DataFrame:
     """Write the mapping and report how many variables of each function have no agent."""
     found = coding.variable_agent_map(clean(spark, base), read_table(spark, base, "var_agents"), read_table(spark, base, "agents"))
-    written = write_table(found, f"{run_dir(spark, 'variable_agents', base)}/variable_agent_map")
+    written = in_new_run(spark, "variable_agents", base, lambda out: write_table(found, f"{out}/variable_agent_map"))
     for row in written.where("how = 'none'").groupBy("mas_function").count().orderBy("mas_function").collect():
         log.info("variables without an agent in %s: %d", row[0], row[1])
     return written
@@ -60,12 +60,15 @@ def compound_output_features(spark: SparkSession, base: str) -> DataFrame:
     return coding.compound_output_features(read_table(spark, base, "feature_register"), VALUE_KINDS)
 
 
-def csv_registry_load(spark: SparkSession, base: str) -> DataFrame:
+def csv_registry_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write the registry as CSV files and load it from them; records that don't fit go to a quarantine table."""
-    out_dir = run_dir(spark, "registry_csv", base)
     write_csv(read_table(spark, base, "registry_vars"), f"{out_dir}/csv")
     # Written once with every column, so that each record is parsed whole and a single time.
     loaded = write_table(read_csv(spark, f"{out_dir}/csv", SCHEMAS["registry_vars"]), f"{out_dir}/loaded")
     unfit = write_table(loaded.where("unfit_record is not null").select("unfit_record"), f"{out_dir}/quarantine")
     log.info("registry CSV: %d records quarantined", unfit.count())
     return loaded.where("unfit_record is null").drop("unfit_record")
+
+
+def csv_registry_load(spark: SparkSession, base: str) -> DataFrame:
+    return in_new_run(spark, "registry_csv", base, lambda out: csv_registry_job(spark, base, out))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regcoda.operators import keywords as kw
 from regcoda.plans.statistics import manifest
-from regcoda.session import run_dir, write_table
+from regcoda.session import cut_lineage, in_new_run, write_table
 from regcoda.sources import read_table
 from regcoda.sources.text_files import read_texts, write_texts
 
@@ -22,7 +21,7 @@ def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataF
 
 def keyword_term_counts(spark: SparkSession, base: str) -> DataFrame:
     docs, _, terms = _inputs(spark, base)
-    return write_table(kw.term_counts(docs, terms), f"{run_dir(spark, 'keyword_counts', base)}/keyword_term_counts")
+    return in_new_run(spark, "keyword_counts", base, lambda out: write_table(kw.term_counts(docs, terms), f"{out}/keyword_term_counts"))
 
 
 def keyword_density(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +41,8 @@ def keyword_top_terms(spark: SparkSession, base: str) -> DataFrame:
 
 def keyword_matrix(spark: SparkSession, base: str) -> DataFrame:
     docs, _, terms = _inputs(spark, base)
-    return kw.matrix(docs, kw.term_counts(docs, terms), terms)
+    # Stored, as the choice of terms and the matrix read it.
+    return kw.matrix(docs, cut_lineage(kw.term_counts(docs, terms)), terms)
 
 
 def keyword_corpus_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -56,10 +56,12 @@ def keyword_concordance(spark: SparkSession, base: str, width: int = 5) -> DataF
 
 
 def text_file_load(spark: SparkSession, base: str) -> DataFrame:
+    return in_new_run(spark, "text_files", base, lambda out: text_file_job(spark, base, out))
+
+
+def text_file_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write the source texts as files, and load the folder as lower-cased documents; a missing file gives empty text."""
-    out_dir = run_dir(spark, "text_files", base)
-    # A folder of its own for each run, so that no file of an earlier run is read.
-    folder = f"{out_dir}/files-{uuid.uuid4().hex}"
+    folder = f"{out_dir}/files"
     texts = read_table(spark, base, "source_texts")
     write_texts(texts.select("doc_id", F.col("body").alias("text")), folder)
     text = F.lower("text")
@@ -85,4 +87,4 @@ def keyword_analysis_job(spark: SparkSession, base: str, out_dir: str) -> DataFr
 
 
 def keyword_analysis_run(spark: SparkSession, base: str) -> DataFrame:
-    return keyword_analysis_job(spark, base, run_dir(spark, "keyword_analysis", base))
+    return in_new_run(spark, "keyword_analysis", base, lambda out: keyword_analysis_job(spark, base, out))

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from regcoda.operators import economics as ec
-from regcoda.operators.traffic import traffic_clean
+from regcoda.operators import traffic as tr
 from regcoda.plans.statistics import manifest
-from regcoda.session import run_dir, write_table
+from regcoda.session import in_new_run, write_table
 from regcoda.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def quarantine_tickets(tickets: DataFrame, out_dir: str) -> DataFrame:
 
 def proration_shares(spark: SparkSession, base: str) -> DataFrame:
     tickets = read_table(spark, base, "tickets")
-    quarantine_tickets(tickets, run_dir(spark, "proration", base))
+    in_new_run(spark, "proration", base, lambda out: quarantine_tickets(tickets, out))
     return ec.proration_shares(tickets).select(*SHARE_COLUMNS)
 
 
@@ -56,7 +56,7 @@ def rulebook_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _declared_kpis(spark: SparkSession, base: str, flights: DataFrame) -> DataFrame:
-    filings = traffic_clean(read_table(spark, base, "traffic_segments"))[0]
+    filings = tr.traffic_clean(read_table(spark, base, "traffic_segments"))[0]
     return ec.declared_kpis(read_table(spark, base, "account_entries"), filings, read_table(spark, base, "tickets"), flights)
 
 
@@ -83,4 +83,4 @@ def economics_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
 
 
 def economics_run(spark: SparkSession, base: str) -> DataFrame:
-    return economics_job(spark, base, run_dir(spark, "economics", base))
+    return in_new_run(spark, "economics", base, lambda out: economics_job(spark, base, out))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regcoda.operators import graph, ranking, registry, scoring
 from regcoda.plans.statistics import clean, manifest
-from regcoda.session import run_dir, write_table
+from regcoda.session import in_new_run, write_table
 from regcoda.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ def agent_graph_job(spark: SparkSession, base: str, out_dir: str) -> tuple[DataF
 
 
 def agent_graph_build(spark: SparkSession, base: str) -> DataFrame:
-    return agent_graph_job(spark, base, run_dir(spark, "agent_graph", base))[1]
+    return in_new_run(spark, "agent_graph", base, lambda out: agent_graph_job(spark, base, out)[1])
 
 
 def agent_degree(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +98,7 @@ def _stress(spark: SparkSession, base: str) -> DataFrame:
 
 
 def edge_stress(spark: SparkSession, base: str) -> DataFrame:
-    return write_table(_stress(spark, base), f"{run_dir(spark, 'edge_stress', base)}/edge_stress")
+    return in_new_run(spark, "edge_stress", base, lambda out: write_table(_stress(spark, base), f"{out}/edge_stress"))
 
 
 def competing_edges(spark: SparkSession, base: str) -> DataFrame:
@@ -218,15 +218,16 @@ def registry_merge_job(spark: SparkSession, base: str, out_dir: str, r: DataFram
 
 
 def registry_merge(spark: SparkSession, base: str) -> DataFrame:
-    return registry_merge_job(spark, base, run_dir(spark, "registry_merge", base))
+    return in_new_run(spark, "registry_merge", base, lambda out: registry_merge_job(spark, base, out))
 
 
 def access_by_origin(spark: SparkSession, base: str) -> DataFrame:
     m = registry.registry_merge(clean(spark, base), entity_coding(spark, base))
-    tagged = m.select("origin", "access").unionByName(m.select(F.lit("all").alias("origin"), "access"))
-    wide = tagged.groupBy("origin").pivot("access", ["OBSERVED", "PARTIAL", "MNAR"]).count()
-    tot = tagged.groupBy("origin").agg(F.count(F.lit(1)).alias("tot"))
-    long = wide.join(tot, "origin").unpivot(["origin", "tot"], ["OBSERVED", "PARTIAL", "MNAR"], "access", "n")
+    # Parts and total come from the same counts, so the registry is merged once.
+    counts = m.groupBy("origin", "access").agg(F.count(F.lit(1)).alias("k")).select(F.explode(F.array("origin", F.lit("all"))).alias("origin"), "access", "k")
+    of = lambda access: F.sum(F.when(F.col("access") == access, F.col("k"))).alias(access)
+    wide = counts.groupBy("origin").agg(*map(of, ("OBSERVED", "PARTIAL", "MNAR")), F.sum("k").alias("tot"))
+    long = wide.unpivot(["origin", "tot"], ["OBSERVED", "PARTIAL", "MNAR"], "access", "n")
     return long.select(
         "origin", "access", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         F.bround(100.0 * F.coalesce("n", F.lit(0)) / F.col("tot"), 1).alias("pct"),
@@ -260,7 +261,7 @@ def governance_graph_job(spark: SparkSession, base: str, out_dir: str) -> DataFr
 
 
 def governance_graph_run(spark: SparkSession, base: str) -> DataFrame:
-    return governance_graph_job(spark, base, run_dir(spark, "governance_graph", base))
+    return in_new_run(spark, "governance_graph", base, lambda out: governance_graph_job(spark, base, out))
 
 
 # ---------------------------------------------------------------------------
@@ -281,7 +282,7 @@ def observability_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_register_report(spark: SparkSession, base: str) -> DataFrame:
     rep = scoring.register_report(_labelled(spark, base))
-    return write_table(rep, f"{run_dir(spark, 'feature_register', base)}/feature_register_report")
+    return in_new_run(spark, "feature_register", base, lambda out: write_table(rep, f"{out}/feature_register_report"))
 
 
 def feature_dependency_list(spark: SparkSession, base: str) -> DataFrame:

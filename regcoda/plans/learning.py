@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from regcoda.functions.cols import binary_target, three_class_target
 from regcoda.operators import learning as ml
 from regcoda.plans.statistics import clean, manifest
-from regcoda.session import run_dir, write_table
+from regcoda.session import in_new_run, write_table
 
 SEED = 42
 # Independent model fits run side by side from this many driver threads.
@@ -157,9 +157,8 @@ def comparison_frame(spark: SparkSession, results: dict) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, base: str) -> DataFrame:
-    out = run_dir(spark, "model_comparison", base)
-    res = evaluate_models(spark, base, model_dir=f"{out}/models")
-    return write_table(comparison_frame(spark, res), f"{out}/model_comparison")
+    return in_new_run(spark, "model_comparison", base, lambda out: write_table(
+        comparison_frame(spark, evaluate_models(spark, base, model_dir=f"{out}/models")), f"{out}/model_comparison"))
 
 
 def stability_frame(spark: SparkSession, results: dict) -> DataFrame:
@@ -264,4 +263,4 @@ def classifier_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
 
 
 def classifier_run(spark: SparkSession, base: str) -> DataFrame:
-    return classifier_job(spark, base, run_dir(spark, "classifier", base))
+    return in_new_run(spark, "classifier", base, lambda out: classifier_job(spark, base, out))

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regcoda.operators import registry as reg
 from regcoda.operators import stats
-from regcoda.session import run_dir, write_table
+from regcoda.session import in_new_run, write_table
 from regcoda.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,8 @@ def clean(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_registry_job(raw: DataFrame, out_dir: str) -> tuple[DataFrame, reg.CleanReport]:
     """Write the clean registry and its quarantine; report counts read, kept and quarantined."""
-    chosen = reg.choose_versions(raw)
-    written = write_table(chosen, f"{out_dir}/_chosen")
+    read = Observation()
+    written = write_table(reg.choose_versions(raw.observe(read, F.count(F.lit(1)).alias("n"))), f"{out_dir}/_chosen")
     kept = write_table(written.filter("valid").select(*reg.CLEAN_COLUMNS), f"{out_dir}/registry_clean")
     quarantine = write_table(
         written.filter(~F.col("valid"))
@@ -49,14 +49,13 @@ def clean_registry_job(raw: DataFrame, out_dir: str) -> tuple[DataFrame, reg.Cle
         .drop("valid"),
         f"{out_dir}/registry_quarantine",
     )
-    report = reg.CleanReport(n_read=raw.count(), n_kept=kept.count(), n_quarantined=quarantine.count())
+    report = reg.CleanReport(n_read=read.get["n"], n_kept=kept.count(), n_quarantined=quarantine.count())
     log.info("registry clean: %s", report)
     return kept, report
 
 
 def registry_clean(spark: SparkSession, base: str) -> DataFrame:
-    kept, _ = clean_registry_job(read_table(spark, base, "registry_vars"), run_dir(spark, "registry_clean", base))
-    return kept
+    return in_new_run(spark, "registry_clean", base, lambda out: clean_registry_job(read_table(spark, base, "registry_vars"), out)[0])
 
 
 def value_counts_pct(spark: SparkSession, base: str) -> DataFrame:
@@ -160,4 +159,4 @@ def registry_statistics_job(spark: SparkSession, base: str, out_dir: str) -> Dat
 
 
 def registry_statistics_run(spark: SparkSession, base: str) -> DataFrame:
-    return registry_statistics_job(spark, base, run_dir(spark, "registry_statistics", base))
+    return in_new_run(spark, "registry_statistics", base, lambda out: registry_statistics_job(spark, base, out))

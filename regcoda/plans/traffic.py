@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regcoda.operators import traffic as tr
 from regcoda.plans.statistics import manifest
-from regcoda.session import run_dir, write_table
+from regcoda.session import cut_lineage, in_new_run, write_table
 from regcoda.sources import SCHEMAS, read_table
 from regcoda.sources.csv_files import read_csv, realigned, shifts
 
@@ -29,7 +29,7 @@ def traffic_clean_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame
 
 
 def traffic_clean(spark: SparkSession, base: str) -> DataFrame:
-    return traffic_clean_job(spark, base, run_dir(spark, "traffic_clean", base))
+    return in_new_run(spark, "traffic_clean", base, lambda out: traffic_clean_job(spark, base, out))
 
 
 def _clean(spark: SparkSession, base: str) -> DataFrame:
@@ -54,12 +54,13 @@ def compensation_exposure(spark: SparkSession, base: str) -> DataFrame:
 
 def _aligned(spark: SparkSession, base: str, carrier_a: str | None, carrier_b: str | None, year: int,
              clean: DataFrame | None = None) -> DataFrame:
-    clean = clean if clean is not None else _clean(spark, base)
+    # Stored, as the choice of carriers and both of their series read it.
+    monthly = cut_lineage(tr.monthly_load_factor(clean if clean is not None else _clean(spark, base)))
     if carrier_a is None or carrier_b is None:
-        busiest = tr.busiest_carriers(clean, year, 2)
+        busiest = tr.busiest_carriers(monthly, year, 2)
         carrier_a = carrier_a or (busiest[0] if busiest else "")
         carrier_b = carrier_b or (busiest[1] if len(busiest) > 1 else "")
-    return tr.aligned_series(tr.monthly_load_factor(clean), carrier_a, carrier_b, year)
+    return tr.aligned_series(monthly, carrier_a, carrier_b, year)
 
 
 def monthly_states(spark: SparkSession, base: str, carrier_a: str | None = None, carrier_b: str | None = None,
@@ -104,7 +105,7 @@ def traffic_states_job(spark: SparkSession, base: str, out_dir: str, carrier_a:
 
 
 def traffic_states_run(spark: SparkSession, base: str) -> DataFrame:
-    return traffic_states_job(spark, base, run_dir(spark, "traffic_states", base))
+    return in_new_run(spark, "traffic_states", base, lambda out: traffic_states_job(spark, base, out))
 
 
 def load_filings(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:

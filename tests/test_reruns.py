@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from regcoda.operators import learning, patterns, stats, traffic
-from regcoda.session import run_dir, write_table
+from regcoda.plans import statistics
+from regcoda.session import in_new_run, published_run, run_dir, write_table
 from regcoda.streaming.versioned import VersionedTable
+from tests.conftest import data
 
 
 def test_a_rerun_with_fewer_rows_replaces_the_table(spark, tmp_path):
@@ -19,6 +21,28 @@ def test_a_rerun_with_fewer_rows_replaces_the_table(spark, tmp_path):
     assert run_dir(spark, "job", "a") == run_dir(spark, "job", "a") != run_dir(spark, "job", "b")
 
 
+def test_earlier_results_outlive_a_rerun(spark, tmp_path):
+    base = str(tmp_path)
+    raw = spark.read.parquet(data("odd") + "/registry_vars.parquet")
+    raw.write.parquet(f"{base}/registry_vars.parquet")
+    first = statistics.registry_clean(spark, base)
+    n = first.count()
+    old = published_run(spark, "registry_clean", base)
+    raw.where("var_id % 2 = 0").write.mode("overwrite").parquet(f"{base}/registry_vars.parquet")
+    second = statistics.registry_clean(spark, base)
+    assert n == first.count() == len(first.collect()) and second.count() < n
+    new = published_run(spark, "registry_clean", base)
+    assert new != old and spark.read.parquet(f"{new}/registry_clean").count() == second.count()
+
+    def stopped(out):
+        write_table(raw, f"{out}/registry_clean")
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        in_new_run(spark, "registry_clean", base, stopped)
+    assert published_run(spark, "registry_clean", base) == new and published_run(spark, "other", base) is None
+
+
 def test_versions_count_when_finished_even_if_empty(spark, tmp_path):
     df = spark.createDataFrame([(1,)], "id long")
     table = VersionedTable(spark, f"{tmp_path}/v", df.schema)
