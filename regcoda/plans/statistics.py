@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regcoda.operators import registry as reg
@@ -40,8 +40,7 @@ def clean(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_registry_job(raw: DataFrame, out_dir: str) -> tuple[DataFrame, reg.CleanReport]:
     """Write the clean registry and its quarantine; report counts read, kept and quarantined."""
-    read = Observation()
-    written = write_table(reg.choose_versions(raw.observe(read, F.count(F.lit(1)).alias("n"))), f"{out_dir}/_chosen")
+    written = write_table(reg.choose_versions(raw), f"{out_dir}/_chosen")
     kept = write_table(written.filter("valid").select(*reg.CLEAN_COLUMNS), f"{out_dir}/registry_clean")
     quarantine = write_table(
         written.filter(~F.col("valid"))
@@ -49,7 +48,8 @@ def clean_registry_job(raw: DataFrame, out_dir: str) -> tuple[DataFrame, reg.Cle
         .drop("valid"),
         f"{out_dir}/registry_quarantine",
     )
-    report = reg.CleanReport(n_read=read.get["n"], n_kept=kept.count(), n_quarantined=quarantine.count())
+    # An observed metric would save this count, but a session that has observed one can't ship logistic models to tasks.
+    report = reg.CleanReport(n_read=raw.count(), n_kept=kept.count(), n_quarantined=quarantine.count())
     log.info("registry clean: %s", report)
     return kept, report
 
