@@ -163,7 +163,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     half = lexicon.density * (1 - CUT) / CUT
     score = F.col("density") / (F.col("density") + half)
     return densities(docs, lexicon).withColumn("score", score).drop("density").withColumn(
-        "predicted", (F.col("score") >= CUT - 1e-12).cast("int"))
+        "predicted", (F.col("score") >= CUT).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
