@@ -1,9 +1,11 @@
 """Nearest neighbours by inner product with cross-polytope hashing.
 
 Pseudo-random rotations (sign flips and fast Hadamard transforms) turn each
-unit vector, and its nearest signed axis is its bucket.  Several tables with
-several probes each collect the candidates, which are ranked by their exact
-inner product.
+unit vector, and its nearest signed axes name its bucket.  Larger tables take
+axes of more rotations, so buckets keep their size and a query meets a share
+of the table that falls as the table grows.  Several tables with several
+probes each collect the candidates, which are ranked by their exact inner
+product.
 """
 
 from __future__ import annotations
@@ -16,11 +18,15 @@ from pyspark.sql import functions as F
 from regcoda.llm.common import map_slices, table
 from regcoda.session import cut_lineage
 
-#: Tables, and buckets that a query looks into per table.  Recall at 20 is about 0.95 for 64 dimensions.
-TABLES, PROBES = 12, 12
-#: A query looks into more buckets where fewer vectors than this would be met per table.
-LEAST_MET = 500
-#: Vectors compared in one task at a time; larger buckets are dealt to several tasks.
+#: Hash tables, and vectors that a bucket holds on average.
+TABLES, BUCKET_ROWS = 12, 20
+#: Buckets that a query looks into per hash table with 2^10 buckets; a quarter more each time their number doubles.
+PROBES = 32
+#: Vectors whose lengths differ by less than this factor share an index.
+LENGTH_STEP = 1.5
+#: Buckets travel together in cells of about this many vectors.
+CELL_ROWS = 4_000
+#: Vectors, and queries, that a task compares at a time; larger cells are dealt to several tasks.
 BLOCK_ROWS = 10_000
 
 
@@ -48,21 +54,63 @@ def _unit(x: np.ndarray, longest: float) -> np.ndarray:
     return out / longest
 
 
-def _buckets(vectors: DataFrame, longest: float, tables: int, probes: int) -> DataFrame:
-    """(part, vec_id, vec) for the ``probes`` buckets nearest to each vector in every table."""
-    def run(batch):
-        x = _matrix(batch.column("vec"))
-        unit, part = _unit(x, longest), []
-        for t in range(tables):
-            y = _rotated(unit, t)
-            y = np.concatenate([y, -y], 1)
-            near = np.argpartition(-y, min(probes, y.shape[1]) - 1, axis=1)[:, :probes]
-            part.append(near + t * y.shape[1])
-        part = np.concatenate(part, 1)
-        row = np.repeat(np.arange(len(x)), part.shape[1])
-        return {"part": part.ravel(), "vec_id": batch.column("vec_id").to_numpy()[row], "vec": batch.column("vec").take(pa.array(row))}
+def _key_bits(rows: int) -> int:
+    """Length of the bucket keys for a table of ``rows`` vectors."""
+    return max(round(np.log2(rows / BUCKET_ROWS)), 0)
 
-    return map_slices(vectors, run, "part long, vec_id long, vec binary", "vec", 500_000)
+
+def _nearest_buckets(unit: np.ndarray, table_no: int, bits: int, probes: int) -> np.ndarray:
+    """Keys of the ``probes`` buckets nearest to each vector, nearest first.
+
+    A key joins the numbers of one signed axis per rotation.  Its distance is the
+    sum of the squared gaps to the nearest axes.
+    """
+    key, far = np.zeros((len(unit), 1), np.int64), np.zeros((len(unit), 1))
+    turn = 0
+    while bits > 0:
+        axes = min(1 << bits, 2 * unit.shape[1])
+        y = _rotated(unit, 64 * table_no + turn)[:, :axes // 2] / unit.shape[1] ** 1.5
+        y = np.concatenate([y, -y], 1)
+        gap = (y.max(1, keepdims=True) - y) ** 2
+        axis = np.argsort(gap, axis=1, kind="stable")[:, :probes]
+        # Of two ordered lists, only these pairs of ranks can be among the best sums.
+        i, j = np.nonzero(np.outer(np.arange(1, key.shape[1] + 1), np.arange(1, axis.shape[1] + 1)) <= probes)
+        total = far[:, i] + np.take_along_axis(gap, axis, 1)[:, j]
+        best = np.argsort(total, axis=1, kind="stable")[:, :probes]
+        far = np.take_along_axis(total, best, 1)
+        key = np.take_along_axis(key[:, i] * axes + axis[:, j], best, 1)
+        bits, turn = bits - (axes.bit_length() - 1), turn + 1
+    return key
+
+
+def _cells(vectors: DataFrame, bands: dict[int, tuple[int, float]], asks: bool, tables: int, probes: int) -> DataFrame:
+    """(cell, asks, vec_id, vec, buckets): the cells a vector belongs to, with its bucket keys there.
+
+    ``bands`` has the number of vectors and the longest of every band of lengths.
+    An indexed vector has one bucket per table, in its own band; a query looks
+    into several in every band.
+    """
+    def run(batch):
+        x, band = _matrix(batch.column("vec")), batch.column("band").to_numpy()
+        row, cell, buckets = [], [], []
+        for b, (own, (rows, longest)) in enumerate(bands.items()):
+            at = np.arange(len(x)) if asks else np.flatnonzero(band == own)
+            if not len(at):
+                continue
+            unit = _unit(x[at] / np.sqrt((x[at] ** 2).sum(1, keepdims=True)), 1.0) if asks else _unit(x[at], longest)
+            bits = _key_bits(rows)
+            shift = bits - min(bits, max(round(np.log2(rows / CELL_ROWS)), 0))
+            looks = int(np.ceil(probes * 1.25 ** max(bits - 10, 0))) if asks else 1
+            for t in range(tables):
+                for i, keys in zip(at, np.sort(_nearest_buckets(unit, t, bits, looks), axis=1)):
+                    cells, first = np.unique(keys >> shift, return_index=True)
+                    row += [i] * len(cells)
+                    cell.append(cells + ((b * tables + t) << 40))
+                    buckets += [part.tobytes() for part in np.split(keys, first[1:])]
+        return {"cell": np.concatenate(cell) if cell else [], "asks": [asks] * len(row), "vec_id": batch.column("vec_id").take(pa.array(row, pa.int64())),
+                "vec": batch.column("vec").take(pa.array(row, pa.int64())), "buckets": buckets}
+
+    return map_slices(vectors, run, "cell long, asks boolean, vec_id long, vec binary, buckets binary", "vec", 100_000)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -71,17 +119,30 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1).astype(np.float64)
 
 
-def _best(query: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int):
-    """The k rows with the largest inner product for each query but itself: ties go to smaller ids."""
-    rough = query @ x.T
-    rough[query_ids[:, None] == ids[None, :]] = -np.inf
-    for i in range(len(query)):
-        # The product of matrices rounds equal vectors differently, so near ties are computed again.
-        level = np.partition(rough[i], -k)[-k] if len(ids) > k else -np.inf
-        at = np.flatnonzero((rough[i] >= level - 1e-9 * max(1.0, abs(level))) & (ids != query_ids[i]) if np.isfinite(level) else ids != query_ids[i])
-        exact = (x[at] * query[i]).sum(1)
-        order = np.lexsort((ids[at], -exact))[:k]
-        yield ids[at][order], exact[order]
+def _compare(group: pa.Table, k: int) -> pa.Table:
+    """The k nearest vectors of each query in a cell, among those in the buckets it looks into."""
+    asks = group.column("asks").to_numpy()
+    out = ([], [], [])
+    if asks.any() and not asks.all():
+        rows, queries = group.filter(pa.array(~asks)), group.filter(pa.array(asks))
+        bucket = np.frombuffer(b"".join(rows.column("buckets").to_pylist()), np.int64)
+        order = np.argsort(bucket, kind="stable")
+        bucket, x, ids = bucket[order], _matrix(rows.column("vec"))[order], rows.column("vec_id").to_numpy()[order]
+        for query, vec, looks in zip(queries.column("vec_id").to_pylist(), _matrix(queries.column("vec")), queries.column("buckets").to_pylist()):
+            looks = np.frombuffer(looks, np.int64)
+            start, end = np.searchsorted(bucket, looks, "left"), np.searchsorted(bucket, looks, "right")
+            size = end - start
+            at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+            score = (x[at] * vec).sum(1)
+            if len(at) > k:
+                near = np.flatnonzero(score >= np.partition(score, -k)[-k])
+                at, score = at[near], score[near]
+            best = np.lexsort((ids[at], -score))[:k]
+            out[0].append(np.full(len(best), query))
+            out[1].append(ids[at][best])
+            out[2].append(score[best])
+    column = lambda parts, kind: pa.array(np.concatenate(parts) if parts else np.zeros(0), kind)
+    return pa.table({"lead": column(out[0], pa.int64()), "vec_id": column(out[1], pa.int64()), "score": column(out[2], pa.float64())})
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
@@ -90,54 +151,53 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, tables: int = TABLES,
     ``vectors`` has vec_id (repeated ids count once) and embedding (array of
     float).  Null or zero vectors and those with null or non-finite components
     take no part, nor do vectors of another length than most.  A query never
-    finds itself.  With few vectors every bucket is looked into, so the result
-    is exact.
+    finds itself.  With few vectors a query looks into every bucket, so the
+    result is exact.
+
+    Equal vectors are searched for once, and of each only the first ``k + 1``
+    ids are indexed, since no result can hold more of them.
     """
     sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
     rows = (vectors.select("vec_id", is_query.alias("asks"), F.col("embedding").cast("array<float>").alias("embedding"))
-            .where(F.col("vec_id").isNotNull() & sound).withColumn("norm", norm).where("norm > 0").dropDuplicates(["vec_id"]))
+            .where(F.col("vec_id").isNotNull() & sound).withColumn("norm", norm).where("norm > 0").dropDuplicates(["vec_id"])
+            .withColumn("band", F.round(F.log("norm") / float(np.log(LENGTH_STEP))).cast("int")))
 
     def pack(batch):
-        return {"vec_id": batch.column("vec_id"), "asks": batch.column("asks"), "norm": batch.column("norm"),
-                "width": [len(v) for v in batch.column("embedding").to_pylist()],
-                "vec": [np.array(v, np.float32).tobytes() for v in batch.column("embedding").to_pylist()]}
+        values = batch.column("embedding").to_pylist()
+        return {c: batch.column(c) for c in ("vec_id", "asks", "norm", "band")} | {
+            "width": [len(v) for v in values], "vec": [np.array(v, np.float32).tobytes() for v in values]}
 
-    rows = cut_lineage(map_slices(rows, pack, "vec_id long, asks boolean, norm double, width int, vec binary"))
-    shape = rows.groupBy("width").agg(F.count(F.lit(1)).alias("n"), F.max("norm").alias("longest")).orderBy(F.desc("n"), "width").first()
-    if shape is None:
+    rows = cut_lineage(map_slices(rows, pack, "vec_id long, asks boolean, norm double, band int, width int, vec binary"))
+    width = rows.groupBy("width").count().orderBy(F.desc("count"), "width").first()
+    if width is None:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.col("width") == shape.width)
-    buckets = 2 << int(np.ceil(np.log2(shape.width + 1)))
-    probes = min(buckets, max(probes, -(-buckets * LEAST_MET // shape.n)))
-
-    index = cut_lineage(_buckets(rows.select("vec_id", "vec"), shape.longest, tables, 1))
-    # One row per bucket: tables x buckets at most.
-    blocks = index.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    dealt = index.join(F.broadcast(blocks), "part").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    asked = _buckets(rows.where("asks").select("vec_id", "vec"), shape.longest, tables, probes).join(
-        F.broadcast(blocks), "part").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    both = dealt.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True)))
-
-    def compare(group: pa.Table) -> pa.Table:
-        asks = group.column("asks").to_numpy()
-        ids, out = group.column("vec_id").to_numpy(), ([], [], [])
-        if asks.any() and not asks.all():
-            x = _matrix(group.column("vec"))
-            at = np.flatnonzero(asks)
-            for a in range(0, len(at), 500):
-                own = at[a:a + 500]
-                for q, (found, score) in zip(ids[own], _best(x[own], ids[own], x[~asks], ids[~asks], k)):
-                    out[0].append(np.full(len(found), q))
-                    out[1].append(found)
-                    out[2].append(score)
-        cat = lambda parts, kind: pa.array(np.concatenate(parts) if parts else np.zeros(0), kind)
-        return pa.table({"query_id": cat(out[0], pa.int64()), "vec_id": cat(out[1], pa.int64()), "score": cat(out[2], pa.float64())})
-
-    found = both.groupBy("part", "block").applyInArrow(compare, "query_id long, vec_id long, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    rows = rows.where(F.col("width") == width.width)
+    copy = F.row_number().over(Window.partitionBy("vec").orderBy("vec_id"))
+    indexed = cut_lineage(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1))
+    # The lengths of float vectors span fewer than 500 bands.
+    bands = {r.band: (r.n, r.longest) for r in indexed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max("norm").alias("longest")).collect()}
+    leads = rows.where("asks").groupBy("vec", "band").agg(F.min("vec_id").alias("vec_id"))
+    both = cut_lineage(_cells(indexed, bands, False, tables, 1).unionByName(_cells(leads, bands, True, tables, probes)))
+
+    blocks = lambda rows: F.greatest(F.ceil(F.count_if(rows) / BLOCK_ROWS), F.lit(1)).cast("int")
+    crowded = cut_lineage(both.groupBy("cell").agg(blocks(~F.col("asks")).alias("row_blocks"), blocks(F.col("asks")).alias("ask_blocks"))
+                          .where("row_blocks > 1 or ask_blocks > 1"))
+    # In a crowded cell every block of queries meets every block of rows, each pair in a group of its own.
+    one = lambda n: F.array(F.pmod(F.xxhash64("vec_id"), F.coalesce(n, F.lit(1))).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.coalesce(n, F.lit(1)) - 1)
+    deal = lambda n, whole: F.explode(F.when(whole, every(F.col(n))).otherwise(one(F.col(n))))
+    dealt = (both.join(crowded, "cell", "left").withColumn("row_block", deal("row_blocks", F.col("asks")))
+             .withColumn("ask_block", deal("ask_blocks", ~F.col("asks"))).drop("row_blocks", "ask_blocks"))
+    found = dealt.groupBy("cell", "row_block", "ask_block").applyInArrow(lambda group: _compare(group, k + 1), "lead long, vec_id long, score double")
+    found = found.groupBy("lead", "vec_id").agg(F.max("score").alias("score"))
+    order = [F.desc("score"), "vec_id"]
+    found = found.withColumn("place", F.row_number().over(Window.partitionBy("lead").orderBy(*order))).where(F.col("place") <= k + 1)
+
+    asked = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vec").join(leads.select("vec", F.col("vec_id").alias("lead")), "vec")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
+    return (asked.select("query_id", "lead").join(found, "lead").where("query_id <> vec_id").withColumn("rank", rank)
+            .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
