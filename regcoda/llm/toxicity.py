@@ -28,8 +28,6 @@ LOOKALIKES = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "х": "x",
 SAMPLE_ROWS = 8_000
 #: A term has 3 to 12 characters from a word's start on, is in 3 toxic documents and has at least this evidence.
 TERM_LENGTH, TOXIC_DOCUMENTS, EVIDENCE = (3, 12), 3, 14.0
-#: Terms and exceptions that a lexicon holds at most, strongest evidence first.
-LEXICON_SIZE = 20_000
 #: The score at the calibrated density; higher scores count as toxic.
 CUT = 0.3
 
@@ -118,8 +116,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: list[str] = ()
     counts = counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).withColumn(
         "weight", F.log(share("toxic", documents[1]) / share("clean", documents[0])))
     evidence = F.col("toxic") * F.col("weight")
-    rows = (counts.where((F.col("toxic") >= TOXIC_DOCUMENTS) & (F.col("weight") > 1.5) & (evidence >= EVIDENCE))
-            .orderBy(evidence.desc(), "term").limit(LEXICON_SIZE).collect())
+    # The size of the sample bounds the lexicon: only word starts with enough evidence in it are collected.
+    rows = counts.where((F.col("toxic") >= TOXIC_DOCUMENTS) & (F.col("weight") > 1.5) & (evidence >= EVIDENCE)).collect()
     terms: dict[str, float] = {}
     for row in sorted(rows, key=lambda r: (len(r.term), r.term)):
         # A longer term is needed only if it says clearly more than the one it continues.
@@ -130,7 +128,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: list[str] = ()
     known = spark.createDataFrame([(t,) for t in terms], "start string")
     usual = counts.where((F.length("term") > TERM_LENGTH[0]) & (F.col("clean") >= 3) & (F.col("weight") < 0.5))
     spared = (usual.withColumn("start", starts).join(F.broadcast(known), "start", "left_semi")
-              .groupBy("term").agg(F.max("clean").alias("clean")).orderBy(F.desc("clean"), "term").limit(LEXICON_SIZE).collect())
+              .select("term").distinct().orderBy("term").collect())
     lexicon = Lexicon(terms, [*exceptions, *(r.term for r in spared)])
     return Lexicon(lexicon.terms, lexicon.exceptions, _separating_density(sample, lexicon))
 
