@@ -59,6 +59,14 @@ def _key_bits(rows: int) -> int:
     return max(round(np.log2(rows / BUCKET_ROWS)), 0)
 
 
+def _smallest(values: np.ndarray, n: int) -> np.ndarray:
+    """Positions of the n smallest values of each row, smallest first."""
+    if n < values.shape[1]:
+        at = np.argpartition(values, n - 1, axis=1)[:, :n]
+        return np.take_along_axis(at, np.argsort(np.take_along_axis(values, at, 1), axis=1, kind="stable"), 1)
+    return np.argsort(values, axis=1, kind="stable")
+
+
 def _nearest_buckets(unit: np.ndarray, table_no: int, bits: int, probes: int) -> np.ndarray:
     """Keys of the ``probes`` buckets nearest to each vector, nearest first.
 
@@ -72,11 +80,11 @@ def _nearest_buckets(unit: np.ndarray, table_no: int, bits: int, probes: int) ->
         y = _rotated(unit, 64 * table_no + turn)[:, :axes // 2] / unit.shape[1] ** 1.5
         y = np.concatenate([y, -y], 1)
         gap = (y.max(1, keepdims=True) - y) ** 2
-        axis = np.argsort(gap, axis=1, kind="stable")[:, :probes]
+        axis = _smallest(gap, probes)
         # Of two ordered lists, only these pairs of ranks can be among the best sums.
         i, j = np.nonzero(np.outer(np.arange(1, key.shape[1] + 1), np.arange(1, axis.shape[1] + 1)) <= probes)
         total = far[:, i] + np.take_along_axis(gap, axis, 1)[:, j]
-        best = np.argsort(total, axis=1, kind="stable")[:, :probes]
+        best = _smallest(total, probes)
         far = np.take_along_axis(total, best, 1)
         key = np.take_along_axis(key[:, i] * axes + axis[:, j], best, 1)
         bits, turn = bits - (axes.bit_length() - 1), turn + 1
@@ -84,15 +92,15 @@ def _nearest_buckets(unit: np.ndarray, table_no: int, bits: int, probes: int) ->
 
 
 def _cells(vectors: DataFrame, bands: dict[int, tuple[int, float]], asks: bool, tables: int, probes: int) -> DataFrame:
-    """(cell, asks, vec_id, vec, buckets): the cells a vector belongs to, with its bucket keys there.
+    """(cell, asks, home, vec_id, vec, buckets): the cells a vector belongs to, with its bucket keys there.
 
     ``bands`` has the number of vectors and the longest of every band of lengths.
     An indexed vector has one bucket per table, in its own band; a query looks
-    into several in every band.
+    into several in every band; ``home`` marks the cell with the nearest one.
     """
     def run(batch):
         x, band = _matrix(batch.column("vec")), batch.column("band").to_numpy()
-        row, cell, buckets = [], [], []
+        row, cell, home, buckets = [], [], [], []
         for b, (own, (rows, longest)) in enumerate(bands.items()):
             at = np.arange(len(x)) if asks else np.flatnonzero(band == own)
             if not len(at):
@@ -102,15 +110,17 @@ def _cells(vectors: DataFrame, bands: dict[int, tuple[int, float]], asks: bool,
             shift = bits - min(bits, max(round(np.log2(rows / CELL_ROWS)), 0))
             looks = int(np.ceil(probes * 1.25 ** max(bits - 10, 0))) if asks else 1
             for t in range(tables):
-                for i, keys in zip(at, np.sort(_nearest_buckets(unit, t, bits, looks), axis=1)):
+                near = _nearest_buckets(unit, t, bits, looks)
+                for i, nearest_cell, keys in zip(at, near[:, 0] >> shift, np.sort(near, axis=1)):
                     cells, first = np.unique(keys >> shift, return_index=True)
+                    home += (cells == nearest_cell).tolist()
                     row += [i] * len(cells)
                     cell.append(cells + ((b * tables + t) << 40))
                     buckets += [part.tobytes() for part in np.split(keys, first[1:])]
-        return {"cell": np.concatenate(cell) if cell else [], "asks": [asks] * len(row), "vec_id": batch.column("vec_id").take(pa.array(row, pa.int64())),
+        return {"cell": np.concatenate(cell) if cell else [], "asks": [asks] * len(row), "home": home, "vec_id": batch.column("vec_id").take(pa.array(row, pa.int64())),
                 "vec": batch.column("vec").take(pa.array(row, pa.int64())), "buckets": buckets}
 
-    return map_slices(vectors, run, "cell long, asks boolean, vec_id long, vec binary, buckets binary", "vec", 100_000)
+    return map_slices(vectors, run, "cell long, asks boolean, home boolean, vec_id long, vec binary, buckets binary", "vec", 100_000)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -120,7 +130,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _compare(group: pa.Table, k: int) -> pa.Table:
-    """The k nearest vectors of each query in a cell, among those in the buckets it looks into."""
+    """The k nearest vectors of each query in a cell, among those in its buckets that score its floor or more."""
     asks = group.column("asks").to_numpy()
     out = ([], [], [])
     if asks.any() and not asks.all():
@@ -128,15 +138,15 @@ def _compare(group: pa.Table, k: int) -> pa.Table:
         bucket = np.frombuffer(b"".join(rows.column("buckets").to_pylist()), np.int64)
         order = np.argsort(bucket, kind="stable")
         bucket, x, ids = bucket[order], _matrix(rows.column("vec"))[order], rows.column("vec_id").to_numpy()[order]
-        for query, vec, looks in zip(queries.column("vec_id").to_pylist(), _matrix(queries.column("vec")), queries.column("buckets").to_pylist()):
+        for query, vec, looks, floor in zip(queries.column("vec_id").to_pylist(), _matrix(queries.column("vec")),
+                                            queries.column("buckets").to_pylist(), queries.column("floor").to_pylist()):
             looks = np.frombuffer(looks, np.int64)
             start, end = np.searchsorted(bucket, looks, "left"), np.searchsorted(bucket, looks, "right")
             size = end - start
             at = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
             score = (x[at] * vec).sum(1)
-            if len(at) > k:
-                near = np.flatnonzero(score >= np.partition(score, -k)[-k])
-                at, score = at[near], score[near]
+            near = np.flatnonzero(score >= max(floor, np.partition(score, -k)[-k] if len(at) > k else floor))
+            at, score = at[near], score[near]
             best = np.lexsort((ids[at], -score))[:k]
             out[0].append(np.full(len(best), query))
             out[1].append(ids[at][best])
@@ -187,12 +197,25 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, tables: int = TABLES,
     one = lambda n: F.array(F.pmod(F.xxhash64("vec_id"), F.coalesce(n, F.lit(1))).cast("int"))
     every = lambda n: F.sequence(F.lit(0), F.coalesce(n, F.lit(1)) - 1)
     deal = lambda n, whole: F.explode(F.when(whole, every(F.col(n))).otherwise(one(F.col(n))))
-    dealt = (both.join(crowded, "cell", "left").withColumn("row_block", deal("row_blocks", F.col("asks")))
-             .withColumn("ask_block", deal("ask_blocks", ~F.col("asks"))).drop("row_blocks", "ask_blocks"))
-    found = dealt.groupBy("cell", "row_block", "ask_block").applyInArrow(lambda group: _compare(group, k + 1), "lead long, vec_id long, score double")
-    found = found.groupBy("lead", "vec_id").agg(F.max("score").alias("score"))
     order = [F.desc("score"), "vec_id"]
-    found = found.withColumn("place", F.row_number().over(Window.partitionBy("lead").orderBy(*order))).where(F.col("place") <= k + 1)
+
+    def best(found: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lead").orderBy(*order))
+        return found.groupBy("lead", "vec_id").agg(F.max("score").alias("score")).withColumn("place", place).where(F.col("place") <= k + 1)
+
+    def search(asked: DataFrame) -> DataFrame:
+        met = both.where("not asks").withColumn("floor", F.lit(0.0)).unionByName(asked)
+        dealt = (met.join(crowded, "cell", "left").withColumn("row_block", deal("row_blocks", F.col("asks")))
+                 .withColumn("ask_block", deal("ask_blocks", ~F.col("asks"))).drop("row_blocks", "ask_blocks", "home"))
+        return dealt.groupBy("cell", "row_block", "ask_block").applyInArrow(
+            lambda group: _compare(group, k + 1), "lead long, vec_id long, score double")
+
+    # What the nearest cells hold sets a floor for each query, so the other cells only return rows that can still count.
+    lowest = F.lit(float("-inf"))
+    near = cut_lineage(best(search(both.where("asks and home").withColumn("floor", lowest))))
+    floors = near.where(F.col("place") == k + 1).select(F.col("lead").alias("vec_id"), F.col("score").alias("floor"))
+    rest = search(both.where("asks and not home").join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", lowest)))
+    found = best(near.drop("place").unionByName(rest))
 
     asked = rows.where("asks").select(F.col("vec_id").alias("query_id"), "vec").join(leads.select("vec", F.col("vec_id").alias("lead")), "vec")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))
