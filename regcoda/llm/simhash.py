@@ -120,7 +120,7 @@ def close_pairs(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     home = near.where("home").select("anchor", F.col("fp").alias("a"))
     other = near.select("anchor", F.col("fp").alias("b"))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return home.join(other, (home["anchor"] == other["anchor"]) & (F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b")
+    return home.join(other.hint("merge"), (home["anchor"] == other["anchor"]) & (F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -129,16 +129,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     Fingerprints link at ``max_bits`` differing bits or fewer; component_id is
     the smallest doc_id reachable over links.  Texts without words share the
     fingerprint zero.  Equal fingerprints are compared once, so copies add no
-    pairs.
+    pairs.  All these tables grow with the documents, so none is broadcast.
     """
     rows = cut_lineage(fingerprints(docs, words))
     distinct = cut_lineage(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
     linked = components(close_pairs(distinct, max_bits)).withColumnRenamed("id", "fp")
     # Components hold fingerprints; each takes the smallest doc_id among them.
-    joined = distinct.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    joined = distinct.join(linked.hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = joined.join(smallest, "component").select("fp", "component_id")
-    return rows.join(classes, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    classes = joined.join(smallest.hint("merge"), "component").select("fp", "component_id")
+    return rows.join(classes.hint("merge"), "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import xxhash
 
 from regcoda.llm.components import components
 from regcoda.llm.simhash import anchors, close_pairs, near_duplicates
+from regcoda.session import cut_lineage
 from tests.llm.rows import ODD, SCHEMA, documents, prose
 
 
@@ -64,3 +65,23 @@ def test_components_of_a_long_path(spark):
     least = smallest(range(60), links)
     assert got == {i: least[i] for i in {x for l in links for x in l if l[0] != l[1]}}
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_no_table_of_documents_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    def cut(df):
+        plans.append(plan(df))
+        return cut_lineage(df)
+
+    for module in ("components", "simhash"):
+        monkeypatch.setattr(f"regcoda.llm.{module}.cut_lineage", cut)
+    rng = random.Random(6)
+    base = [prose(rng, 200) for _ in range(4)]
+    docs = documents(spark, base + [b + " more" for b in base])
+    plans.append(plan(near_duplicates(docs)))
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not [p for p in plans if "Broadcast" in p]
