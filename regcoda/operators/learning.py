@@ -6,6 +6,10 @@ each class; instead of one window over a whole class (one task per class),
 rows are spread over hash buckets, per-(class, bucket) counts give each
 bucket's offset, and rows are ranked only inside their bucket.
 Models are Spark MLlib estimators; metrics are DataFrame aggregates.
+
+All features are nominal, so models are fitted on the distinct combinations of
+features and class, weighted by their numbers of rows, and score every distinct
+combination once.
 """
 
 from __future__ import annotations
@@ -20,8 +24,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regcoda.session import cut_lineage
+
 FEATURES = ["actor_type", "mas_function", "val_primary", "domain"]
 MODELS = ("lr", "rf", "gbt")
+#: A forest's bootstrap draws single rows; of more equal rows than this, it draws this many equal parts.
+FOREST_PARTS = 32
+#: Weighted combinations that one task holds during a fit.
+FIT_ROWS = 10_000
 
 
 def class_ranks(df: DataFrame, key: str, label: str, seed: int, rows_per_bucket: int = 1_000_000) -> DataFrame:
@@ -98,53 +108,70 @@ def make_estimator(model: str, n_train: int, label: str = "y", seed: int = 42):
     if model == "lr":
         # sum log-loss + 1/2 |w|^2 (C = 1) equals mean log-loss + (1/(2 n)) |w|^2.
         return LogisticRegression(featuresCol="features", labelCol=label, regParam=1.0 / max(n_train, 1),
-                                  elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-8)
+                                  elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-8, weightCol="w")
     if model == "rf":
         return RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=200, maxDepth=8,
                                       featureSubsetStrategy="sqrt", weightCol="w", seed=seed)
     if model == "gbt":
         return GBTClassifier(featuresCol="features", labelCol=label, maxIter=200, maxDepth=4, stepSize=0.05,
-                             seed=seed)
+                             weightCol="w", seed=seed)
     if model == "lr3":
         return LogisticRegression(featuresCol="features", labelCol=label, family="multinomial",
                                   regParam=1.0 / max(n_train, 1), elasticNetParam=0.0, standardization=False,
-                                  maxIter=1000, tol=1e-8)
+                                  maxIter=1000, tol=1e-8, weightCol="w")
     raise ValueError(model)
 
 
-def with_class_weights(train: DataFrame, label: str = "y") -> DataFrame:
-    """Balanced weights n / (2 * n_class)."""
-    counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    total = train.count()
-    k = counts.count()
-    return train.join(F.broadcast(counts), label).withColumn(
-        "w", F.lit(float(total)) / (F.lit(float(max(k, 1))) * F.col("_nc"))).drop("_nc")
+def weighted_combinations(train: DataFrame, label: str = "y", features: Sequence[str] = FEATURES) -> DataFrame:
+    """Distinct combinations of features and class; their weight ``w`` is their number of rows."""
+    return train.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("w"))
+
+
+def with_class_weights(combinations: DataFrame, label: str = "y") -> DataFrame:
+    """Multiply the weights by the balanced class weights n / (classes * n_class)."""
+    counts = combinations.groupBy(label).agg(F.sum("w").alias("_nc"))
+    total, k = counts.agg(F.sum("_nc"), F.count(F.lit(1))).first()
+    return combinations.join(F.broadcast(counts), label).withColumn(
+        "w", F.col("w") * F.lit(total or 0.0) / (F.lit(float(max(k, 1))) * F.col("_nc"))).drop("_nc")
+
+
+def in_parts(combinations: DataFrame, most: int = FOREST_PARTS) -> DataFrame:
+    """A row for each row counted by ``w``, or ``most`` rows that share the weight if it counts more."""
+    parts = F.least(F.col("w"), F.lit(most)).cast("int")
+    return combinations.withColumn("_parts", parts).withColumn("_part", F.explode(F.sequence(F.lit(1), "_parts"))).withColumn(
+        "w", F.col("w") / F.col("_parts")).drop("_parts")
 
 
 def fit(train: DataFrame, model: str, label: str = "y", seed: int = 42) -> PipelineModel:
     """Fit encoder + model."""
-    n_train = train.count()
-    data = with_class_weights(train, label) if model == "rf" else train
+    data = cut_lineage(weighted_combinations(train, label))
+    n_train = int(data.agg(F.sum("w")).first()[0] or 0)
+    if model == "rf":
+        data = cut_lineage(with_class_weights(in_parts(data), label))
+    # Fits run hundreds of short jobs, so tasks are few, and rows keep their order for the seeded draws.
+    tasks = max(1, math.ceil(data.count() / FIT_ROWS))
+    data = data.repartition(tasks, *FEATURES).sortWithinPartitions(*data.columns)
     return Pipeline(stages=encoder_stages() + [make_estimator(model, n_train, label, seed)]).fit(data)
 
 
-def score(pm: PipelineModel, df: DataFrame, key: str = "var_id", label: str = "y") -> DataFrame:
-    """(key, y, score = P(y = 1), pred = score >= .5)."""
-    out = pm.transform(df).select(key, F.col(label).cast("int").alias("y"),
-                                  vector_to_array("probability")[1].alias("score"))
-    return out.withColumn("pred", (F.col("score") >= 0.5).cast("int"))
+def score(pm: PipelineModel, df: DataFrame, key: str = "var_id", label: str = "y", keep: Sequence[str] = ()) -> DataFrame:
+    """(key, y, score = P(y = 1), pred = score >= .5) and the columns to ``keep``."""
+    scores = cut_lineage(pm.transform(df.select(*FEATURES).distinct()).select(
+        *FEATURES, vector_to_array("probability")[1].alias("score")))
+    return df.join(scores, FEATURES).select(key, F.col(label).cast("int").alias("y"), "score", *keep).withColumn(
+        "pred", (F.col("score") >= 0.5).cast("int"))
 
 
-def fit_and_score(train: DataFrame, rows: DataFrame) -> DataFrame:
-    """Score ``rows`` by a logistic regression fitted on ``train``.
+def fit_and_score(train: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Score ``rows`` by a logistic regression fitted on ``train``; columns to ``keep`` stay with them.
 
     If ``train`` has one class only, that class is every score; if it is empty, scores are null.
     """
     classes = [r.y for r in train.select("y").distinct().collect()]
     if len(classes) == 2:
-        return score(fit(train, "lr"), rows)
+        return score(fit(train, "lr"), rows, keep=keep)
     only = F.lit(float(classes[0]) if classes else None).cast("double")
-    return rows.select("var_id", F.col("y").cast("int").alias("y"), only.alias("score")).withColumn(
+    return rows.select("var_id", F.col("y").cast("int").alias("y"), only.alias("score"), *keep).withColumn(
         "pred", (F.col("score") >= 0.5).cast("int"))
 
 

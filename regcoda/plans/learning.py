@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from regcoda.functions.cols import binary_target, three_class_target
 from regcoda.operators import learning as ml
 from regcoda.plans.statistics import clean, manifest
-from regcoda.session import in_new_run, write_table
+from regcoda.session import cut_lineage, in_new_run, write_table
 
 SEED = 42
 # Independent model fits run side by side from this many driver threads.
@@ -23,7 +23,8 @@ def prepared(spark: SparkSession, base: str, target: str = "binary") -> DataFram
     """Clean registry with y, part and fold, features null-filled; persisted for repeated fits."""
     r = clean(spark, base)
     y = binary_target("access") if target == "binary" else three_class_target("access")
-    data = ml.feature_frame(r.select("var_id", *ml.FEATURES, y.alias("y")))
+    # The split reads its input several times, so the registry is cleaned once and stored.
+    data = cut_lineage(ml.feature_frame(r.select("var_id", *ml.FEATURES, y.alias("y"))))
     return ml.stratified_split(data, "var_id", "y", seed=SEED).persist(StorageLevel.MEMORY_AND_DISK)
 
 

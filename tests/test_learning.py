@@ -89,3 +89,23 @@ def test_lr_is_at_the_regularised_optimum(spark):
     grad_w = x.T @ (p - y) + w
     grad_b = float(np.sum(p - y))
     assert np.max(np.abs(grad_w)) < 1e-3 and abs(grad_b) < 1e-3, (np.max(np.abs(grad_w)), grad_b)
+
+
+def test_models_are_fitted_on_weighted_combinations(spark, monkeypatch):
+    """However many rows share their features, a fit sees each combination once, or a forest a few times."""
+    # Made-up rows: 100 and 3 equal ones of class 0, 2 of class 1.
+    rows = [("A", "f", "Cost", "d", 0)] * 100 + [("B", "f", "Cost", "d", 0)] * 3 + [("A", "f", "Cost", "d", 1)] * 2
+    train = spark.createDataFrame(rows, "actor_type string, mas_function string, val_primary string, domain string, y int")
+    monkeypatch.setattr(ml.Pipeline, "fit", lambda self, data: data)
+    for model in ("lr", "gbt"):
+        assert sorted((r.actor_type, r.y, r.w) for r in ml.fit(train, model).collect()) == [("A", 0, 100), ("A", 1, 2), ("B", 0, 3)]
+    forest = ml.fit(train, "rf").groupBy("actor_type", "y").agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("w")).collect()
+    assert {(r.actor_type, r.y): r.n for r in forest} == {("A", 0): ml.FOREST_PARTS, ("B", 0): 3, ("A", 1): 2}
+    # Both classes weigh half of all rows.
+    assert {(r.actor_type, r.y): r.w for r in forest} == pytest.approx({("A", 0): 52.5 * 100 / 103, ("B", 0): 52.5 * 3 / 103, ("A", 1): 52.5})
+
+
+def test_registry_is_cleaned_once_for_the_split(spark):
+    """The split reads stored rows, not the raw registry again for each of its counts."""
+    plan = learning.prepared(spark, data("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "loaded_at" not in plan and "val_primary" in plan
