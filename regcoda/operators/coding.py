@@ -50,11 +50,10 @@ def coding_sources(raw: DataFrame) -> DataFrame:
 
 def access_imputation(raw: DataFrame) -> DataFrame:
     """Predict whether data is less than fully observed, for variables without a valid access status."""
-    chosen = choose_versions(raw)
-    model_rows = lambda df: ml.feature_frame(df.select("var_id", *ml.FEATURES, binary_target("access").alias("y")))
-    scored = ml.fit_and_score(model_rows(chosen.where("valid")), model_rows(chosen.where("not valid")))
-    given = chosen.where("not valid").select("var_id", F.col("access").alias("access_given"))
-    return given.join(scored, "var_id").select("var_id", "access_given", "score", "pred")
+    chosen = cut_lineage(ml.feature_frame(choose_versions(raw).select(
+        "var_id", *ml.FEATURES, F.col("access").alias("access_given"), binary_target("access").alias("y"), "valid")))
+    scored = ml.fit_and_score(chosen.where("valid"), chosen.where("not valid"), keep=["access_given"])
+    return scored.select("var_id", "access_given", "score", "pred")
 
 
 def cross_source_validation(clean: DataFrame, sources: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 
 from regcoda.operators import coding, registry
 from regcoda.plans import coding as jobs
-from regcoda.sources import SCHEMAS
+from regcoda.sources import SCHEMAS, read_table
 from regcoda.sources.text_files import read_texts, write_texts
 from tests.conftest import data, spark_rows
 
@@ -79,3 +79,10 @@ def test_text_files_keep_every_character(spark, tmp_path):
     got = {r.doc_id: (r.found, r.text) for r in read_texts(spark.range(10).withColumnRenamed("id", "doc_id"), folder).collect()}
     assert got == {i: (t is not None, t or "") for i, t in enumerate(texts)} | {
         6: (False, ""), 7: (False, ""), 8: (True, ""), 9: (True, "a\ufffdb")}
+
+
+def test_imputation_reads_stored_versions(spark):
+    """Fit and scores share the chosen versions, so the raw registry is grouped once."""
+    raw = read_table(spark, data("sf0.001"), "registry_vars")
+    plan = coding.access_imputation(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "access_given" in plan and "loaded_at" not in plan
