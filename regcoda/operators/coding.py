@@ -66,8 +66,7 @@ def cross_source_validation(clean: DataFrame, sources: DataFrame) -> DataFrame:
     sizes = {r.source: r["count"] for r in data.groupBy("source").count().orderBy("source").collect()}
     rows = []
     for train in sizes:
-        scored = cut_lineage(ml.fit_and_score(data.where(F.col("source") == train), data.where(F.col("source") != train)))
-        scored = scored.join(sources, "var_id")
+        scored = cut_lineage(ml.fit_and_score(data.where(F.col("source") == train), data.where(F.col("source") != train), keep=["source"]))
         for test in sizes:
             if test != train:
                 m = ml.binary_metrics(scored.where(F.col("source") == test)).first()
