@@ -5,6 +5,7 @@ from itertools import combinations
 
 import xxhash
 
+import corpus_pipeline
 from regcoda.llm.components import components
 from regcoda.llm.simhash import anchors, close_pairs, near_duplicates
 from regcoda.session import cut_lineage
@@ -82,6 +83,6 @@ def test_no_table_of_documents_is_broadcast(spark, monkeypatch):
     rng = random.Random(6)
     base = [prose(rng, 200) for _ in range(4)]
     docs = documents(spark, base + [b + " more" for b in base])
-    plans.append(plan(near_duplicates(docs)))
+    plans += [plan(near_duplicates(docs)), plan(corpus_pipeline.near_dedup(spark, docs, ""))]
     assert any("SortMergeJoin" in p for p in plans)
     assert not [p for p in plans if "Broadcast" in p]
