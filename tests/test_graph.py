@@ -199,3 +199,19 @@ def test_feedback_groups_on_random_graphs(spark):
             assert {tuple(r) for r in got.collect()} == want
     assert graph.feedback_groups(spark.createDataFrame([(1, 2), (2, 3)], schema)).count() == 0
     assert graph.feedback_groups(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_betweenness_over_many_blocks_and_rounds(spark, monkeypatch):
+    """Searches split over blocks of vertices, batches and rounds of sources add up to the exact result."""
+    from regcoda.operators import shortest_paths
+
+    for name, size in {"BATCH": 3, "BLOCK": 4, "SOURCES": 6, "STEPS": 5}.items():
+        monkeypatch.setattr(shortest_paths, name, size)
+    rnd = random.Random(3)
+    n = 11
+    pairs = {(rnd.randint(1, n), rnd.randint(1, n)) for _ in range(28)}
+    agents, edges = _graph_frames(spark, n, sorted(pairs))
+    g = graph.graph_edges(edges, agents)
+    brute = brute_betweenness(list(range(1, n + 1)), [(u, v, 1) for u, v in pairs if u != v])
+    got = {r.agent_id: r.betweenness for r in graph.betweenness(agents, g).collect()}
+    assert got == pytest.approx({v: b / ((n - 1) * (n - 2)) for v, b in brute.items()}, abs=1e-12)
