@@ -9,7 +9,8 @@ Models are Spark MLlib estimators; metrics are DataFrame aggregates.
 
 All features are nominal, so models are fitted on the distinct combinations of
 features and class, weighted by their numbers of rows, and score every distinct
-combination once.
+combination once.  Fits and metrics take rows or such combinations: one with a
+weight ``w`` counts as so many rows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regcoda.session import cut_lineage
@@ -122,9 +123,15 @@ def make_estimator(model: str, n_train: int, label: str = "y", seed: int = 42):
     raise ValueError(model)
 
 
-def weighted_combinations(train: DataFrame, label: str = "y", features: Sequence[str] = FEATURES) -> DataFrame:
-    """Distinct combinations of features and class; their weight ``w`` is their number of rows."""
-    return train.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("w"))
+def n_rows(df: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate: the number of rows that meet a condition."""
+    each = F.col("w").cast("long") if "w" in df.columns else F.lit(1)
+    return F.coalesce(F.sum(each if where is None else F.when(where, each)), F.lit(0))
+
+
+def weighted_combinations(train: DataFrame, label: str = "y", features: Sequence[str] = FEATURES, also: Sequence[str] = ()) -> DataFrame:
+    """Distinct combinations of features, class and the columns ``also``; their weight ``w`` is their number of rows."""
+    return train.groupBy(*features, label, *also).agg(n_rows(train).cast("double").alias("w"))
 
 
 def with_class_weights(combinations: DataFrame, label: str = "y") -> DataFrame:
@@ -162,6 +169,13 @@ def score(pm: PipelineModel, df: DataFrame, key: str = "var_id", label: str = "y
         "pred", (F.col("score") >= 0.5).cast("int"))
 
 
+def score_combinations(pm: PipelineModel, df: DataFrame, label: str = "y") -> DataFrame:
+    """y, score, pred and weight ``w`` of the distinct combinations: all that metrics need."""
+    return cut_lineage(pm.transform(weighted_combinations(df, label)).select(
+        F.col(label).cast("int").alias("y"), vector_to_array("probability")[1].alias("score"), "w").withColumn(
+        "pred", (F.col("score") >= 0.5).cast("int")))
+
+
 def fit_and_score(train: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score ``rows`` by a logistic regression fitted on ``train``; columns to ``keep`` stay with them.
 
@@ -182,11 +196,11 @@ def fit_and_score(train: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) -
 def binary_metrics(pred: DataFrame) -> DataFrame:
     """accuracy, precision, recall and f1 of class 1, and ROC-AUC with tied scores sharing rank."""
     counts = pred.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((F.col("y") == 1) & (F.col("pred") == 1)).alias("tp"),
-        F.count_if((F.col("y") == 0) & (F.col("pred") == 1)).alias("fp"),
-        F.count_if((F.col("y") == 1) & (F.col("pred") == 0)).alias("fn"),
-        F.count_if((F.col("y") == 0) & (F.col("pred") == 0)).alias("tn"),
+        n_rows(pred).alias("n"),
+        n_rows(pred, (F.col("y") == 1) & (F.col("pred") == 1)).alias("tp"),
+        n_rows(pred, (F.col("y") == 0) & (F.col("pred") == 1)).alias("fp"),
+        n_rows(pred, (F.col("y") == 1) & (F.col("pred") == 0)).alias("fn"),
+        n_rows(pred, (F.col("y") == 0) & (F.col("pred") == 0)).alias("tn"),
     )
     prec = F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))).otherwise(0.0)
     rec = F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn"))).otherwise(0.0)
@@ -202,7 +216,7 @@ def binary_metrics(pred: DataFrame) -> DataFrame:
 def auc(pred: DataFrame) -> float:
     """Rank-sum AUC over distinct scores (ties share rank); 0.5 if one class is absent or all scores equal."""
     by_score = pred.groupBy("score").agg(
-        F.count_if(F.col("y") == 1).alias("p"), F.count_if(F.col("y") == 0).alias("q"))
+        n_rows(pred, F.col("y") == 1).alias("p"), n_rows(pred, F.col("y") == 0).alias("q"))
     # One row per distinct score value: the cumulative window runs over that small table.
     w = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     r = by_score.withColumn("q_below", F.coalesce(F.sum("q").over(w), F.lit(0))).agg(
@@ -217,7 +231,7 @@ def auc(pred: DataFrame) -> float:
 def confusion(pred: DataFrame, model: str) -> DataFrame:
     spark = pred.sparkSession
     grid = spark.createDataFrame([(model, y, p) for y in (0, 1) for p in (0, 1)], "model string, y int, pred int")
-    c = pred.groupBy("y", "pred").agg(F.count(F.lit(1)).alias("n"))
+    c = pred.groupBy("y", "pred").agg(n_rows(pred).alias("n"))
     return grid.join(c, ["y", "pred"], "left").select("model", "y", "pred",
                                                       F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 

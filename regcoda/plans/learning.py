@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import statistics
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +15,18 @@ from regcoda.plans.statistics import clean, manifest
 from regcoda.session import cut_lineage, in_new_run, write_table
 
 SEED = 42
+FOLDS = 5
 # Independent model fits run side by side from this many driver threads.
 PARALLEL_FITS = 8
 
 
 def prepared(spark: SparkSession, base: str, target: str = "binary") -> DataFrame:
-    """Clean registry with y, part and fold, features null-filled; persisted for repeated fits."""
+    """Clean registry with y, part and fold, features null-filled; stored for repeated fits."""
     r = clean(spark, base)
     y = binary_target("access") if target == "binary" else three_class_target("access")
     # The split reads its input several times, so the registry is cleaned once and stored.
     data = cut_lineage(ml.feature_frame(r.select("var_id", *ml.FEATURES, y.alias("y"))))
-    return ml.stratified_split(data, "var_id", "y", seed=SEED).persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(ml.stratified_split(data, "var_id", "y", folds=FOLDS, seed=SEED))
 
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
@@ -109,36 +110,52 @@ def _in_parallel(fn, items: list, parallelism: int = PARALLEL_FITS) -> list:
         return list(pool.map(fn, items))
 
 
-def cross_validate(d: DataFrame, model: str, folds: int = 5) -> list[dict]:
-    """Per fold: f1 and AUC on the held-out fold from a model fit on the other folds."""
-    train = d.filter(F.col("part") == "train")
+def counted(d: DataFrame) -> DataFrame:
+    """Numbers of rows by features, class, part and fold, stored: all that fits and metrics read."""
+    return cut_lineage(ml.weighted_combinations(d, also=("part", "fold")))
+
+
+def with_models(c: DataFrame, fits: list[tuple[str, int | None]], use) -> dict:
+    """``use(fitted model, name, fold)`` by name and fold, each model fitted on the training part without that fold."""
+    train = c.filter(F.col("part") == "train")
+
+    def one(key: tuple[str, int | None]):
+        name, fold = key
+        return use(ml.fit(train if fold is None else train.filter(F.col("fold") != fold), name, seed=SEED), name, fold)
 
-    def one(k: int) -> dict:
-        pm = ml.fit(train.filter(F.col("fold") != k), model, seed=SEED)
-        m = ml.binary_metrics(ml.score(pm, train.filter(F.col("fold") == k))).first()
-        return {"fold": k, "f1": float(m["f1"]), "auc": float(m["auc"])}
+    # The short jobs of the other models would queue behind the long tasks of forests, so forests come last.
+    found = {}
+    for names in (("gbt", "lr"), ("rf",)):
+        now = [(name, fold) for name in names for m, fold in fits if m == name]
+        found |= zip(now, _in_parallel(one, now))
+    return found
 
-    return _in_parallel(one, list(range(folds)))
+
+def fold_metrics(c: DataFrame, pm, fold: int) -> dict:
+    """f1 and AUC on a fold from a model fitted on the others."""
+    m = ml.binary_metrics(ml.score_combinations(pm, c.filter(F.col("fold") == fold))).first()
+    return {"fold": fold, "f1": float(m["f1"]), "auc": float(m["auc"])}
 
 
 def _pstd(xs: list[float]) -> float:
     return statistics.pstdev(xs) if xs else float("nan")
 
 
-def evaluate_models(spark: SparkSession, base: str, models=ml.MODELS, model_dir: str | None = None):
+def evaluate_models(d: DataFrame, models=ml.MODELS, model_dir: str | None = None) -> dict:
     """Fit every model on train, score test and train, run CV; optionally save the fitted pipelines."""
-    d = prepared(spark, base)
+    c = counted(d)
 
-    def one(name: str) -> dict:
-        pm, test_pred = _fit_score(d, name)
+    def one(pm, name: str, fold: int | None) -> dict:
+        if fold is not None:
+            return fold_metrics(c, pm, fold)
         if model_dir:
             pm.write().overwrite().save(f"{model_dir}/{name}")
-        tm = ml.binary_metrics(test_pred).first()
-        train_m = ml.binary_metrics(ml.score(pm, d.filter(F.col("part") == "train"))).first()
-        return {"model": pm, "test_pred": test_pred, "test": tm, "train_f1": float(train_m["f1"]),
-                "cv": cross_validate(d, name)}
+        test, train = [ml.score_combinations(pm, c.filter(F.col("part") == part)) for part in ("test", "train")]
+        return {"model": pm, "test_pred": test, "test": ml.binary_metrics(test).first(),
+                "train_f1": float(ml.binary_metrics(train).first()["f1"])}
 
-    return dict(zip(models, _in_parallel(one, list(models))))
+    found = with_models(c, [(m, k) for m in models for k in (None, *range(FOLDS))], one)
+    return {m: found[m, None] | {"cv": [found[m, k] for k in range(FOLDS)]} for m in models}
 
 
 def comparison_frame(spark: SparkSession, results: dict) -> DataFrame:
@@ -159,7 +176,7 @@ def comparison_frame(spark: SparkSession, results: dict) -> DataFrame:
 
 def model_comparison(spark: SparkSession, base: str) -> DataFrame:
     return in_new_run(spark, "model_comparison", base, lambda out: write_table(
-        comparison_frame(spark, evaluate_models(spark, base, model_dir=f"{out}/models")), f"{out}/model_comparison"))
+        comparison_frame(spark, evaluate_models(prepared(spark, base), model_dir=f"{out}/models")), f"{out}/model_comparison"))
 
 
 def stability_frame(spark: SparkSession, results: dict) -> DataFrame:
@@ -173,27 +190,20 @@ def stability_frame(spark: SparkSession, results: dict) -> DataFrame:
 
 
 def cv_stability(spark: SparkSession, base: str) -> DataFrame:
-    d = prepared(spark, base)
-    cvs = _in_parallel(lambda m: cross_validate(d, m), list(ml.MODELS))
-    return stability_frame(spark, {m: {"cv": cv} for m, cv in zip(ml.MODELS, cvs)})
+    c = counted(prepared(spark, base))
+    found = with_models(c, [(m, k) for m in ml.MODELS for k in range(FOLDS)], lambda pm, _, fold: fold_metrics(c, pm, fold))
+    return stability_frame(spark, {m: {"cv": [found[m, k] for k in range(FOLDS)]} for m in ml.MODELS})
 
 
-def _test_predictions(spark: SparkSession, base: str) -> DataFrame:
-    d = prepared(spark, base)
-    fitted = _in_parallel(lambda m: _fit_score(d, m)[1], list(ml.MODELS))
-    parts = [p.withColumn("model", F.lit(m)) for m, p in zip(ml.MODELS, fitted)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _test_predictions(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    c = counted(prepared(spark, base))
+    test = c.filter(F.col("part") == "test")
+    found = with_models(c, [(m, None) for m in ml.MODELS], lambda pm, *_: ml.score_combinations(pm, test))
+    return {m: found[m, None] for m in ml.MODELS}
 
 
-def confusion_frame(preds: DataFrame) -> DataFrame:
-    outs = [ml.confusion(preds.filter(F.col("model") == m), m) for m in ml.MODELS]
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+def confusion_frame(preds: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [ml.confusion(pred, m) for m, pred in preds.items()])
 
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
@@ -243,11 +253,8 @@ def classifier_job(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     from regcoda.plans.statistics import access_targets
 
     d = prepared(spark, base)
-    res = evaluate_models(spark, base, model_dir=f"{out_dir}/models")
-    preds = res["lr"]["test_pred"].withColumn("model", F.lit("lr"))
-    for m in ("rf", "gbt"):
-        preds = preds.unionByName(res[m]["test_pred"].withColumn("model", F.lit(m)))
-    conf = confusion_frame(preds)
+    res = evaluate_models(d, model_dir=f"{out_dir}/models")
+    conf = confusion_frame({m: r["test_pred"] for m, r in res.items()})
     tables = {
         "access_targets": access_targets(spark, base),
         "stratified_split": d.select("var_id", "y", "part"),

@@ -109,3 +109,26 @@ def test_registry_is_cleaned_once_for_the_split(spark):
     """The split reads stored rows, not the raw registry again for each of its counts."""
     plan = learning.prepared(spark, data("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "loaded_at" not in plan and "val_primary" in plan
+
+
+def test_metrics_count_each_row_of_a_combination(spark):
+    """A combination that stands for several rows weighs as much in every metric as the rows themselves."""
+    # Made-up predictions: (y, score, pred, rows).
+    counted = spark.createDataFrame([(1, 0.9, 1, 3.0), (0, 0.9, 1, 1.0), (1, 0.2, 0, 2.0), (0, 0.1, 0, 5.0)], "y int, score double, pred int, w double")
+    rows = counted.selectExpr("explode(sequence(1, int(w)))", "y", "score", "pred").drop("col")
+    assert tuple(ml.binary_metrics(counted).first()) == pytest.approx(tuple(ml.binary_metrics(rows).first()))
+    assert sorted(ml.confusion(counted, "m").collect()) == sorted(ml.confusion(rows, "m").collect())
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """Names of the models in the order of their fits, which all must read counted combinations; each is a quick regression here."""
+    done, fit = [], ml.fit
+
+    def quick(train, model, **options):
+        assert "w" in train.columns and "var_id" not in train.columns
+        done.append(model)
+        return fit(train, "lr", **options)
+
+    monkeypatch.setattr(ml, "fit", quick)
+    return done
