@@ -132,3 +132,9 @@ def fits(monkeypatch):
 
     monkeypatch.setattr(ml, "fit", quick)
     return done
+
+
+def test_comparison_makes_each_fit_once_from_counts(spark, fits):
+    rows = learning.model_comparison(spark, data("sf0.001")).collect()
+    assert {r.model for r in rows} == set(ml.MODELS) and [r.model for r in rows if r.selected] == ["lr"]
+    assert sorted(fits) == sorted(ml.MODELS * 6)
