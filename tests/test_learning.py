@@ -138,3 +138,9 @@ def test_comparison_makes_each_fit_once_from_counts(spark, fits):
     rows = learning.model_comparison(spark, data("sf0.001")).collect()
     assert {r.model for r in rows} == set(ml.MODELS) and [r.model for r in rows if r.selected] == ["lr"]
     assert sorted(fits) == sorted(ml.MODELS * 6)
+
+
+def test_cross_validation_reads_counts_and_fits_forests_last(spark, fits):
+    rows = learning.cv_stability(spark, data("sf0.001")).collect()
+    assert {(r.model, r.fold) for r in rows} == {(m, k) for m in ml.MODELS for k in range(5)} and len(rows) == 15
+    assert fits[-5:] == ["rf"] * 5 and sorted(fits[:10]) == ["gbt"] * 5 + ["lr"] * 5
