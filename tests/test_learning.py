@@ -144,3 +144,12 @@ def test_cross_validation_reads_counts_and_fits_forests_last(spark, fits):
     rows = learning.cv_stability(spark, data("sf0.001")).collect()
     assert {(r.model, r.fold) for r in rows} == {(m, k) for m in ml.MODELS for k in range(5)} and len(rows) == 15
     assert fits[-5:] == ["rf"] * 5 and sorted(fits[:10]) == ["gbt"] * 5 + ["lr"] * 5
+
+
+def test_confusion_counts_every_test_row(spark, fits):
+    base = data("sf0.001")
+    rows = learning.confusion_matrix(spark, base).collect()
+    want = {r.y: r["count"] for r in learning.stratified_split(spark, base).where("part = 'test'").groupBy("y").count().collect()}
+    for m in ml.MODELS:
+        assert {y: sum(r.n for r in rows if (r.model, r.y) == (m, y)) for y in (0, 1)} == want
+    assert len(rows) == 12 and sorted(fits) == sorted(ml.MODELS)
