@@ -153,3 +153,11 @@ def test_confusion_counts_every_test_row(spark, fits):
     for m in ml.MODELS:
         assert {y: sum(r.n for r in rows if (r.model, r.y) == (m, y)) for y in (0, 1)} == want
     assert len(rows) == 12 and sorted(fits) == sorted(ml.MODELS)
+
+
+def test_report_covers_every_test_row(spark, fits):
+    base = data("sf0.001")
+    rows = learning.class_report(spark, base).collect()
+    n = learning.stratified_split(spark, base).where("part = 'test'").count()
+    assert len(rows) == 12 and {r.support for r in rows if r.row in ("macro", "weighted")} == {n}
+    assert sorted(fits) == sorted(ml.MODELS)
