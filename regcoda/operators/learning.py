@@ -112,7 +112,7 @@ def make_estimator(model: str, n_train: int, label: str = "y", seed: int = 42):
                                   elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-8, weightCol="w")
     if model == "rf":
         return RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=200, maxDepth=8,
-                                      featureSubsetStrategy="sqrt", weightCol="w", seed=seed)
+                                      featureSubsetStrategy="sqrt", cacheNodeIds=True, weightCol="w", seed=seed)
     if model == "gbt":
         return GBTClassifier(featuresCol="features", labelCol=label, maxIter=200, maxDepth=4, stepSize=0.05,
                              weightCol="w", seed=seed)

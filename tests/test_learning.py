@@ -161,3 +161,8 @@ def test_report_covers_every_test_row(spark, fits):
     n = learning.stratified_split(spark, base).where("part = 'test'").count()
     assert len(rows) == 12 and {r.support for r in rows if r.row in ("macro", "weighted")} == {n}
     assert sorted(fits) == sorted(ml.MODELS)
+
+
+def test_forests_remember_the_node_of_each_row(spark):
+    """Rows don't walk down every tree again for each group of nodes."""
+    assert ml.make_estimator("rf", 1).getCacheNodeIds()
