@@ -215,3 +215,21 @@ def test_betweenness_over_many_blocks_and_rounds(spark, monkeypatch):
     brute = brute_betweenness(list(range(1, n + 1)), [(u, v, 1) for u, v in pairs if u != v])
     got = {r.agent_id: r.betweenness for r in graph.betweenness(agents, g).collect()}
     assert got == pytest.approx({v: b / ((n - 1) * (n - 2)) for v, b in brute.items()}, abs=1e-12)
+
+
+def test_searches_send_nothing_to_what_their_block_has_seen():
+    """A step finds the next level and sends it on, inside its block only to vertices that are new to the source."""
+    import numpy as np
+    import pandas as pd
+
+    from regcoda.operators import shortest_paths
+
+    packed = lambda values, dtype: np.array(values, dtype).tobytes()
+    # One source, the vertices 0 to 2 in a block and 3 in the next; the edges are 0-1, 1-0, 1-2 and 1-3.
+    lists = pd.DataFrame({"bounds": [packed([0, 1, 4, 4], np.int64)], "end": [packed([1, 0, 2, 3], np.int64)]})
+    rows = pd.DataFrame({"at": [b"", packed([1], np.int32)], "value": [b"", packed([2], float)], "n": pd.array([0, None], "Int64"),
+                         "seen": [np.packbits([True, False, False]).tobytes(), None]})
+    out = shortest_paths._next_level((0, 0), rows, lists, cells=3, batch=1, block=3, steps=10)
+    got = [(r.block, np.frombuffer(r.at, np.int32).tolist(), np.frombuffer(r.value).tolist()) for r in out.itertuples()]
+    assert got == [(0, [1], [2.0]), (0, [2], [2.0]), (1, [0], [2.0])]
+    assert out["n"].isna().tolist() == [False, True, True]
